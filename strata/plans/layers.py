@@ -56,7 +56,7 @@ def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- The same tables in SQL, as common table expressions over the raw tables. ---
 
-SILVER_CUSTOMERS_SQL = """
+CLEANSED_CUSTOMERS_SQL = """
 SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
        trim(cst_lastname, ' ') AS cst_lastname,
        CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Bachelor'
@@ -64,13 +64,18 @@ SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
        CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female'
             WHEN 'M' THEN 'Male' ELSE 'N/A' END AS cst_gndr,
        cst_create_date
+FROM crm_cust_info"""
+
+SILVER_CUSTOMERS_SQL = f"""
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
+       cst_create_date
 FROM (
   SELECT *, row_number() OVER (
       PARTITION BY cst_id
       ORDER BY cst_create_date DESC NULLS FIRST, cst_key ASC NULLS FIRST,
                cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
                cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-  FROM crm_cust_info) t
+  FROM ({CLEANSED_CUSTOMERS_SQL}) c) t
 WHERE rn = 1
 """
 

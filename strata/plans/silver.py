@@ -27,13 +27,16 @@ def _ordered(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER[table]])
 
 
-def customers_latest(raw: DataFrame) -> DataFrame:
-    """Latest raw record per cst_id (NULL ids one group); a NULL create date counts as
-    the latest. Ties on the date are broken on the remaining columns so reruns agree."""
-    order = [F.col("cst_create_date").desc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in
-        ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
-    return dedupe_latest(raw, ["cst_id"], order)
+CUSTOMER_LATEST_ORDER = [F.col("cst_create_date").desc_nulls_first()] + [
+    F.col(c).asc_nulls_first() for c in
+    ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
+
+
+def latest_customers(cleansed: DataFrame, extra_order: list[F.Column] | None = None) -> DataFrame:
+    """Latest cleansed record per cst_id (NULL ids one group); a NULL create date counts
+    as the latest. Ties on the date are broken on the other columns, so a full rebuild
+    and an incremental merge keep the same row."""
+    return dedupe_latest(cleansed, ["cst_id"], CUSTOMER_LATEST_ORDER + (extra_order or []))
 
 
 def cleanse_customer_columns(df: DataFrame, stamp: F.Column) -> DataFrame:
@@ -50,7 +53,7 @@ def cleanse_customer_columns(df: DataFrame, stamp: F.Column) -> DataFrame:
 
 def silver_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """One row per customer id: the latest record, names trimmed, codes decoded."""
-    return cleanse_customer_columns(customers_latest(raw), C.batch_stamp(loaded_at))
+    return latest_customers(cleanse_customer_columns(raw, C.batch_stamp(loaded_at)))
 
 
 def silver_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
