@@ -144,8 +144,13 @@ def month_start(c: ColumnLike) -> Column:
     return F.trunc(col(c), "month")
 
 
-def batch_stamp(ts: dt.datetime) -> Column:
-    """A load-time literal of type TIMESTAMP_NTZ, identical for every row it stamps."""
+def batch_stamp(ts: dt.datetime | Column) -> Column:
+    """A load-time literal of type TIMESTAMP_NTZ, identical for every row it stamps.
+
+    A Column is passed through, e.g. ``F.localtimestamp()``, which a streaming query
+    fixes per micro-batch."""
+    if isinstance(ts, Column):
+        return ts.cast("timestamp_ntz")
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
