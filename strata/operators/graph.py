@@ -79,42 +79,54 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def incidence_pagerank(incidence: DataFrame, group: str, node: str, nodes: DataFrame,
-                       damping: float = 0.85, tol: float = 1e-12,
-                       max_iter: int = 500) -> DataFrame:
+                       damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000,
+                       checkpoint_every: int = 1) -> DataFrame:
     """(node, score) of the damped random walk on the co-membership graph.
 
     Edge weight between two nodes = number of groups holding both. A node without
-    neighbours spreads its score evenly over all nodes; scores sum to 1.
+    neighbours spreads its score evenly over all nodes; scores sum to 1. Iterates until
+    the L1 change of the score vector is below ``tol``. Every ``checkpoint_every``-th
+    iteration is checkpointed (the others persisted); an iteration's plan reads the
+    previous scores twice, so uncut lineage doubles per iteration - keep it small.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     inc = incidence.select(F.col(group).alias("g"), F.col(node).alias("node")).where(
         F.col("g").isNotNull() & F.col("node").isNotNull()).distinct()
     sizes = inc.groupBy("g").agg(F.count(F.lit(1)).alias("k"))
-    inc = inc.join(sizes, "g").checkpoint(eager=True)
-    per_node = inc.groupBy("node").agg(F.count(F.lit(1)).alias("c"),
-                                       F.sum(F.col("k") - 1).alias("w"))
+    inc = inc.join(sizes, "g").select("g", "node").checkpoint(eager=True)
+    per_node = (inc.join(sizes, "g").groupBy("node")
+                   .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col("k") - 1).alias("w")))
     info = (nodes.select("node").join(per_node, "node", "left")
                  .select("node", F.coalesce("c", F.lit(0)).alias("c"),
                          F.coalesce("w", F.lit(0)).alias("w")))
     n = info.count()
-    score = info.withColumn("s", F.lit(1.0 / n)).checkpoint(eager=True)
+
+    def with_share(df: DataFrame) -> DataFrame:
+        return df.withColumn("x", F.when(F.col("w") > 0, F.col("s") / F.col("w"))
+                                   .otherwise(F.lit(0.0)))
+
+    score = with_share(info.withColumn("s", F.lit(1.0 / n))).checkpoint(eager=True)
+    dangling = score.where(F.col("w") == 0).agg(F.sum("s")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        x = score.select("node", F.when(F.col("w") > 0, F.col("s") / F.col("w"))
-                         .otherwise(F.lit(0.0)).alias("x"))
+    cached = None
+    for i in range(max_iter):
+        x = score.select("node", "x")
         group_sum = inc.join(x, "node").groupBy("g").agg(F.sum("x").alias("sx"))
-        received = (inc.join(group_sum, "g").groupBy("node").agg(F.sum("sx").alias("r")))
-        dangling = score.where(F.col("w") == 0).agg(F.sum("s")).first()[0] or 0.0
-        nxt = (score.join(received, "node", "left").join(x, "node")
-                    .select("node", "c", "w",
-                            (F.lit(base) + F.lit(damping) * (
-                                F.coalesce("r", F.lit(0.0)) - F.col("c") * F.col("x")
-                                + F.lit(dangling / n))).alias("s"))
-                    .checkpoint(eager=True))
-        delta = (nxt.select("node", F.col("s").alias("s1")).join(score.select("node", "s"), "node")
-                    .agg(F.sum(F.abs(F.col("s1") - F.col("s")))).first()[0])
-        score = nxt
+        received = inc.join(group_sum, "g").groupBy("node").agg(F.sum("sx").alias("r"))
+        nxt = with_share(score.join(received, "node", "left").select(
+            "node", "c", "w", F.col("s").alias("_prev"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce("r", F.lit(0.0)) - F.col("c") * F.col("x")
+                                             + F.lit(dangling / n))).alias("s")))
+        nxt = (nxt.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0
+               else nxt.persist())
+        delta, dangling = nxt.agg(F.sum(F.abs(F.col("s") - F.col("_prev"))),
+                                  F.sum(F.when(F.col("w") == 0, F.col("s")))).first()
+        dangling = dangling or 0.0
+        if cached is not None:
+            cached.unpersist()
+        cached = nxt if nxt.is_cached else None
+        score = nxt.drop("_prev")
         if delta < tol:
             break
     return score.select("node", "s")

@@ -22,21 +22,26 @@ CRM_GENDER = {"F": "Female", "M": "Male"}
 PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"}
 ERP_GENDER_PREFIX = {"M": "Male", "F": "Female"}
 
+BRONZE_CUSTOMERS_DDL = ("cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+                        "cst_marital_status string, cst_gndr string, cst_create_date date")
+
 
 def _ordered(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER[table]])
 
 
-CUSTOMER_LATEST_ORDER = [F.col("cst_create_date").desc_nulls_first()] + [
-    F.col(c).asc_nulls_first() for c in
-    ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
+def customer_latest_order() -> list[F.Column]:
+    """Newest create date first (NULL newest), then the other columns as tie-breakers."""
+    return [F.col("cst_create_date").desc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in
+        ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
 
 
 def latest_customers(cleansed: DataFrame, extra_order: list[F.Column] | None = None) -> DataFrame:
     """Latest cleansed record per cst_id (NULL ids one group); a NULL create date counts
     as the latest. Ties on the date are broken on the other columns, so a full rebuild
     and an incremental merge keep the same row."""
-    return dedupe_latest(cleansed, ["cst_id"], CUSTOMER_LATEST_ORDER + (extra_order or []))
+    return dedupe_latest(cleansed, ["cst_id"], customer_latest_order() + (extra_order or []))
 
 
 def cleanse_customer_columns(df: DataFrame, stamp: F.Column) -> DataFrame:
