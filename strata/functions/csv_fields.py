@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import ColumnLike, col
 
-# One field per match: a quoted field (with doubled quotes inside) or an unquoted run
-# without commas, each anchored at the record start or just after a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field per match: a comma, then a quoted field (with doubled quotes inside) or an
+# unquoted run without commas. The record is matched with a comma put in front, so
+# every match is non-empty and an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -23,7 +24,7 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def split_record(c: ColumnLike) -> Column:
     """Array of raw field texts (quotes still on) of one CSV record."""
-    return F.regexp_extract_all(col(c), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), col(c)), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:
