@@ -42,9 +42,10 @@ def customers_joined(customers: DataFrame, erp: DataFrame, locations: DataFrame)
     return left_join(with_erp, loc, with_erp["cst_key"] == loc["_loc_cid"])
 
 
-def dim_customers(customers: DataFrame, erp: DataFrame, locations: DataFrame) -> Numbered:
+def dim_customer_rows(customers: DataFrame, erp: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension rows without the surrogate key."""
     j = customers_joined(customers, erp, locations)
-    rows = j.select(
+    return j.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -55,17 +56,26 @@ def dim_customers(customers: DataFrame, erp: DataFrame, locations: DataFrame) ->
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, erp: DataFrame, locations: DataFrame) -> Numbered:
+    """Customer dimension numbered 1..n by customer id (NULL last); ties are ordered by
+    the other columns so the numbering is repeatable."""
+    rows = dim_customer_rows(customers, erp, locations)
     order = [F.col("customer_id").asc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in DIM_CUSTOMERS_COLUMNS[2:]]
     numbered = surrogate_key(rows, order, "customer_key")
     return Numbered(numbered.df.select(*DIM_CUSTOMERS_COLUMNS), numbered.rows)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
+def dim_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions with their category, without the surrogate key.
+
+    The current-version filter runs before any numbering and reaches the scan."""
     current = products.where(F.col("prd_end_dt").isNull())
     cat = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     j = left_join(current, cat, current["cat_id"] == cat["_cat_id"])
-    rows = j.select(
+    return j.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -77,6 +87,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
+    """Product dimension numbered 1..n by product number and start date."""
+    rows = dim_product_rows(products, categories)
     order = [F.col("product_number").asc_nulls_last(), F.col("start_date").asc_nulls_last(),
              F.col("product_id").asc_nulls_last()] + [
         F.col(f"`{c}`").asc_nulls_first() for c in
@@ -87,6 +102,21 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Numbered:
                     numbered.rows)
 
 
+def _fact_columns(extra: tuple[str, ...], keyed: bool) -> list:
+    return [
+        F.col("sls_ord_num").alias("order_number"),
+        *([F.col("product_key")] if keyed else []),
+        F.col("sls_cust_id").alias("customer_id"),
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_ship_dt").alias("shipping_date"),
+        F.col("sls_due_dt").alias("dur_date"),
+        F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("sales_quantity"),
+        F.col("sls_price").alias("price"),
+        *[F.col(f"`{c}`") for c in extra],
+    ]
+
+
 def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
                extra_product_columns: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines with the product key of the current version and the customer id.
@@ -100,22 +130,21 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
     c = customers.df.select(F.col("customer_id").alias("_cid"))
     j = left_join(sales, p, sales["sls_prd_key"] == p["_pn"], products.rows)
     j = left_join(j, c, j["sls_cust_id"] == c["_cid"], customers.rows)
-    return j.select(
-        F.col("sls_ord_num").alias("order_number"),
-        F.col("product_key"),
-        F.col("sls_cust_id").alias("customer_id"),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("dur_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("sales_quantity"),
-        F.col("sls_price").alias("price"),
-        *[F.col(f"`{c}`") for c in extra_product_columns],
-    )
+    return j.select(*_fact_columns(extra_product_columns, keyed=True))
+
 
+def fact_lines(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame,
+               extra_product_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The fact's rows without product_key, joined against un-numbered dimension rows.
 
-@dataclass
-class Star:
-    dim_customers: Numbered
-    dim_products: Numbered
-    fact: DataFrame
+    Same rows and multiplicities as ``fact_sales`` (the dimensions differ only by the
+    key), but the plan needs no numbering, so Catalyst prunes every dimension column a
+    report does not read - for the customer side only the id and the joins that can
+    multiply it remain.
+    """
+    p = product_rows.select(F.col("product_number").alias("_pn"),
+                            *[F.col(f"`{c}`") for c in extra_product_columns])
+    c = customer_rows.select(F.col("customer_id").alias("_cid"))
+    j = left_join(sales, p, sales["sls_prd_key"] == p["_pn"])
+    j = left_join(j, c, j["sls_cust_id"] == c["_cid"])
+    return j.select(*_fact_columns(extra_product_columns, keyed=False))

@@ -70,6 +70,19 @@ class Warehouse:
     def dim_products(self) -> Numbered:
         return gold.dim_products(self.products, self.categories)
 
+    @property
+    def dim_customer_rows(self) -> DataFrame:
+        return gold.dim_customer_rows(self.customers, self.erp_customers, self.locations)
+
+    @property
+    def dim_product_rows(self) -> DataFrame:
+        return gold.dim_product_rows(self.products, self.categories)
+
     def fact_sales(self, *extra_product_columns: str) -> DataFrame:
         return gold.fact_sales(self.sales, self.dim_products, self.dim_customers,
                                extra_product_columns)
+
+    def fact_lines(self, *extra_product_columns: str) -> DataFrame:
+        """Fact rows without product_key, for reports that never read the keys."""
+        return gold.fact_lines(self.sales, self.dim_product_rows, self.dim_customer_rows,
+                               extra_product_columns)

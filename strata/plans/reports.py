@@ -18,6 +18,7 @@ from strata.functions.cleanse import month_start
 from strata.operators.joins import left_join
 from strata.operators.ranking import count_strictly_below
 from strata.operators.rows import versions_valid_on
+from strata.plans import gold
 from strata.plans.layers import over_warehouse
 from strata.plans.model import Warehouse
 
@@ -34,17 +35,16 @@ def fact_with_customers(w: Warehouse, *product_columns: str) -> DataFrame:
     """Fact lines joined again with every customer-dimension row of their customer id
     (country, gender, birthdate, names), as a report query over the two gold tables
     would; lines without a match keep NULL attributes."""
-    fact = w.fact_sales(*product_columns)
-    dim = w.dim_customers
-    attrs = dim.df.select(F.col("customer_id").alias("_dim_cid"), "country", "gender",
-                          "birthdate")
-    return left_join(fact, attrs, fact["customer_id"] == attrs["_dim_cid"], dim.rows)
+    fact = w.fact_lines(*product_columns)
+    attrs = w.dim_customer_rows.select(F.col("customer_id").alias("_dim_cid"), "country",
+                                       "gender", "birthdate")
+    return left_join(fact, attrs, fact["customer_id"] == attrs["_dim_cid"])
 
 
 # --- Calendar and category reports ---------------------------------------------------
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = Warehouse(spark, source_dir).fact_sales().where(F.col("order_date").isNotNull())
+    fact = Warehouse(spark, source_dir).fact_lines().where(F.col("order_date").isNotNull())
     return (fact.groupBy(month_start("order_date").alias("month"))
                 .agg(_sum("sales_amount").alias("revenue"), _sum("sales_quantity").alias("units"),
                      F.countDistinct("order_number").alias("orders"),
@@ -53,7 +53,7 @@ def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = (Warehouse(spark, source_dir).fact_sales("category", "sub-category")
+    fact = (Warehouse(spark, source_dir).fact_lines("category", "sub-category")
             .where(F.col("order_date").isNotNull()))
     return (fact.groupBy(F.year("order_date").alias("year"), "category",
                          F.col("`sub-category`").alias("subcategory"))
@@ -81,7 +81,7 @@ def lifetime(fact: DataFrame) -> DataFrame:
 
 
 def customer_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifetime(Warehouse(spark, source_dir).fact_sales())
+    return lifetime(Warehouse(spark, source_dir).fact_lines())
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
@@ -97,17 +97,20 @@ def top_products_per_category(spark: SparkSession, source_dir: str, top: int = 1
 
 def top_customers(spark: SparkSession, source_dir: str, top: int = 100) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    fact = w.fact_sales().where(F.col("customer_id").isNotNull())
+    fact = w.fact_lines().where(F.col("customer_id").isNotNull())
     per_customer = (fact.groupBy("customer_id")
                         .agg(_sum0("sales_amount").alias("revenue"),
                              F.countDistinct("order_number").alias("orders")))
     ranked = per_customer.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("revenue").desc())).cast("int"))
     best = ranked.where(F.col("rank") <= top)
-    names = (w.dim_customers.df.where(F.col("customer_id").isNotNull())
+    # The dimension row that would get the smallest surrogate key of the id: the key
+    # order after customer_id, as a struct (NULL fields first).
+    key_order = F.struct(*[F.col(c) for c in gold.DIM_CUSTOMERS_COLUMNS[2:]])
+    names = (w.dim_customer_rows.where(F.col("customer_id").isNotNull())
              .groupBy(F.col("customer_id").alias("_cid"))
-             .agg(F.min_by(F.struct("first_name", "last_name", "country"),
-                           F.col("customer_key")).alias("_n")))
+             .agg(F.min_by(F.struct("first_name", "last_name", "country"), key_order)
+                  .alias("_n")))
     out = best.join(names, best["customer_id"] == names["_cid"], "left")
     return out.select("customer_id", "revenue", "orders", "rank",
                       F.col("_n.first_name").alias("first_name"),
@@ -209,7 +212,7 @@ def rfm_segments(spark: SparkSession, source_dir: str,
 
 
 def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = (Warehouse(spark, source_dir).fact_sales("category")
+    fact = (Warehouse(spark, source_dir).fact_lines("category")
             .where(F.col("order_date").isNotNull()))
     yearly = fact.groupBy(F.year("order_date").alias("year"), "category").agg(
         _sum("sales_amount").alias("revenue"))
@@ -288,7 +291,7 @@ def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    fact = w.fact_sales("category")
+    fact = w.fact_lines("category")
     life = lifetime(fact).select(F.col("customer_id").alias("_lc"), "first_order", "last_order",
                                  "orders", "revenue")
     by_cat = (fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
@@ -299,7 +302,7 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
                                                   F.col("category").asc())))
     top = ranked.where(F.col("_r") == 1).select(F.col("customer_id").alias("_tc"),
                                                 F.col("category").alias("top_category"))
-    dim = w.dim_customers.df.where(F.col("customer_id").isNotNull())
+    dim = w.dim_customer_rows.where(F.col("customer_id").isNotNull())
     out = dim.join(life, dim["customer_id"] == life["_lc"], "left").join(
         top, dim["customer_id"] == top["_tc"], "left")
     bought = F.coalesce(F.col("orders"), F.lit(0)) > 0
