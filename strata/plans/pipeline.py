@@ -17,6 +17,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,14 @@ class _Run:
         self.rows.append((self.batch_id, self.layer, name, status, count, started, ended,
                           (ended - started).total_seconds(), sqlstate, error))
 
+    def tables(self, builders: dict[str, Callable[[], DataFrame]], workers: int = 6) -> None:
+        """Load independent tables concurrently: each is its own Spark job, submitted
+        from a driver thread, so small tables do not wait for each other."""
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(builders)))) as pool:
+            list(pool.map(lambda item: self.table(*item), builders.items()))
+        order = list(builders)
+        self.rows.sort(key=lambda r: order.index(r[2]) if r[2] in order else len(order))
+
     def finish(self) -> DataFrame:
         """Append this run's rows (plus a batch total row) to the log; return the rows
         of the tables."""
@@ -113,8 +122,7 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, batch_id: str |
     """Reload all six bronze tables; rejected customer files go to quarantine."""
     batch_id = batch_id or new_batch_id()
     run = _Run(spark, root, batch_id, "bronze", resume)
-    for table, build in bronze_sources(spark, source_dir).items():
-        run.table(table, build)
+    run.tables(bronze_sources(spark, source_dir))
     lines = read_table(spark, source_dir, "extract_lines")
     quarantine = _Run(spark, root, batch_id, "quarantine", resume)
     quarantine.table("crm_cust_info", lambda: extract.rejected_files(lines))
@@ -148,12 +156,15 @@ def load_silver(spark: SparkSession, root: str, batch_id: str | None = None,
     batch_id = batch_id or new_batch_id()
     loaded_at = batch_time(batch_id)
     run = _Run(spark, root, batch_id, "silver", resume)
-    for table in BRONZE:
-        def build(t: str = table) -> DataFrame:
+
+    def builder(t: str) -> Callable[[], DataFrame]:
+        def build() -> DataFrame:
             raw = (read_table(spark, bronze_dir, t) if bronze_dir
                    else read_current(spark, root, "bronze", t))
             return silver.build(t, raw, loaded_at, strict, as_of)
-        run.table(table, build)
+        return build
+
+    run.tables({t: builder(t) for t in BRONZE})
     return run.finish()
 
 
@@ -171,10 +182,11 @@ def publish_gold(spark: SparkSession, root: str, batch_id: str | None = None,
     def s(t: str) -> DataFrame:
         return read_current(spark, root, "silver", t)
 
-    run.table("dim_customers", lambda: gold.dim_customers(
-        s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101")).df)
-    run.table("dim_products", lambda: gold.dim_products(
-        s("crm_prd_info"), s("erp_px_cat_g1v2")).df)
+    run.tables({
+        "dim_customers": lambda: gold.dim_customers(
+            s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101")).df,
+        "dim_products": lambda: gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2")).df,
+    })
 
     def fact() -> DataFrame:
         counts = {r[2]: r[4] for r in run.rows}
