@@ -95,7 +95,7 @@ def parse_int_date(c: ColumnLike, strict: bool = False, fmt: str = "yyyyMMdd") -
     """
     value = col(c)
     text = value.cast("string")
-    parsed = F.try_to_date(text, fmt)
+    parsed = _yyyymmdd(value) if fmt == "yyyyMMdd" else F.try_to_date(text, fmt)
     blank = value.isNull() | (value == 0) | (F.length(text) != 8)
     if strict:
         parsed = F.when(parsed.isNull(), F.raise_error(
@@ -103,6 +103,20 @@ def parse_int_date(c: ColumnLike, strict: bool = False, fmt: str = "yyyyMMdd") -
     return F.when(blank, F.lit(None).cast("date")).otherwise(parsed)
 
 
+def _yyyymmdd(value: Column) -> Column:
+    """The date an integer yyyymmdd stands for, NULL if it is no real date.
+
+    Digit arithmetic and calendar functions instead of a text pattern parser: the same
+    result for every eight-digit value, at a fraction of the cost per row."""
+    y = F.floor(value / 10000).cast("int")
+    m = (F.floor(value / 100) % 100).cast("int")
+    d = (value % 100).cast("int")
+    first = F.make_date(y, m, F.lit(1))
+    plausible = (value >= 10000000) & (value <= 99999999) & (m >= 1) & (m <= 12)
+    in_month = (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
+    return F.when(plausible, F.when(in_month, F.date_add(first, d - 1)))
+
+
 def null_if_after(c: ColumnLike, as_of: dt.datetime | dt.date) -> Column:
     """NULL for dates later than ``as_of``; a date on ``as_of``'s own day is kept."""
     day = as_of.date() if isinstance(as_of, dt.datetime) else as_of

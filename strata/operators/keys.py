@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +39,16 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
     spark = df.sparkSession
     checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order)
+    # The range partitioner samples its input in a job of its own before the shuffle;
+    # keeping the input (memory, spilling to disk) lets the write reuse that pass.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n_parts, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()
                             - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     stored = ranged.checkpoint(eager=True)
+    source.unpersist()
     counts = sorted((r["_part"], r["count"]) for r in stored.groupBy("_part").count().collect())
     offsets, running = [], 0
     for part, count in counts:
