@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import month_start
 from strata.operators.joins import left_join
-from strata.operators.ranking import count_strictly_below
+from strata.operators.ranking import count_strictly_below, running_by_key
 from strata.operators.rows import versions_valid_on
 from strata.plans import gold
 from strata.plans.layers import over_warehouse
@@ -226,18 +226,18 @@ def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, in order-date sequence: order number, running total, days since
+    the previous order. A customer with a large share of all orders is spread over
+    several tasks by the segmented running-total operator."""
     orders = orders_of(Warehouse(spark, source_dir).sales).where(
-        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy(F.col("order_date"),
-                                                  F.col("order_number").asc_nulls_last())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return orders.select(
-        "customer_id", "order_number", "order_date",
-        F.row_number().over(w).cast("int").alias("order_seq"),
-        "total",
-        F.sum(F.coalesce(F.col("total"), F.lit(0))).over(running).cast("bigint")
-         .alias("cumulative_total"),
-        F.datediff("order_date", F.lag("order_date").over(w)).alias("days_since_previous"))
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "customer_id", "order_number", "order_date", "total")
+    seq = running_by_key(orders, "customer_id",
+                         [F.col("order_date").asc(), F.col("order_number").asc_nulls_last()],
+                         "total", "order_date", "order_seq", "cumulative_total", "_prev")
+    return seq.select("customer_id", "order_number", "order_date", "order_seq", "total",
+                      "cumulative_total",
+                      F.datediff("order_date", "_prev").alias("days_since_previous"))
 
 
 def age_band(age: F.Column) -> F.Column:

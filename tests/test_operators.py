@@ -176,3 +176,25 @@ def test_pagerank_equals_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for node, value in got.items():
         assert abs(value - s[idx[node]]) <= 1e-6 * s[idx[node]]
+
+
+def test_running_by_key_equals_window_with_a_hot_key(spark):
+    from strata.operators.ranking import running_by_key
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(3000):
+        k = 7 if i % 3 == 0 else rnd.randrange(50)
+        rows.append((k, f"o{i:05d}", D(2020, 1, 1) + dt.timedelta(days=rnd.randrange(900)),
+                     rnd.choice([None, 5, 10, 250])))
+    df = spark.createDataFrame(rows, "k int, o string, d date, v int")
+    order = [F.col("d").asc(), F.col("o").asc()]
+    got = {r["o"]: (r["seq"], r["cum"], r["prev"]) for r in
+           running_by_key(df, "k", order, "v", "d", "seq", "cum", "prev", partitions=9).collect()}
+    w = Window.partitionBy("k").orderBy(*order)
+    want = {r["o"]: (r["seq"], r["cum"], r["prev"]) for r in df.select(
+        "o", F.row_number().over(w).alias("seq"),
+        F.sum(F.coalesce("v", F.lit(0))).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.lag("d").over(w).alias("prev")).collect()}
+    assert got == want
