@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.ranking import range_partitioned
 from strata.session import checkpoint_dir
 
 
@@ -34,15 +35,15 @@ def surrogate_key(df: DataFrame, order: Sequence[Column], name: str,
 
     ``order`` holds sort expressions (e.g. ``F.col('id').asc_nulls_last()``) and should
     end with tie-breakers that make it total, so the numbering is repeatable.
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
+    ``partitions`` fixes the number of ranges; by default AQE sizes them from the data.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     # The range partitioner samples its input in a job of its own before the shuffle;
     # keeping the input (memory, spilling to disk) lets the write reuse that pass.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (source.repartitionByRange(n_parts, *order)
+    ranged = (range_partitioned(source, order, partitions)
                 .sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()

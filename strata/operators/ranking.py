@@ -25,8 +25,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str, method: str =
     the whole DataFrame in ``order``."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = (df.repartitionByRange(n_parts, *order)
+
+    stored = (range_partitioned(df, order, partitions)
                 .withColumn("_part", F.spark_partition_id())
                 .checkpoint(eager=True))
     counts = sorted((r["_part"], r["count"]) for r in stored.groupBy("_part").count().collect())
@@ -64,9 +64,9 @@ def running_by_key(df: DataFrame, key: str, order: Sequence[Column], value: str,
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     full_order = [F.col(key).asc(), *order]
-    stored = (df.repartitionByRange(n_parts, *full_order)
+    stored = (range_partitioned(df, full_order, partitions)
                 .withColumn("_part", F.spark_partition_id())
                 .checkpoint(eager=True))
     edges = stored.groupBy("_part").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
@@ -107,3 +107,11 @@ def running_by_key(df: DataFrame, key: str, order: Sequence[Column], value: str,
          + F.coalesce(F.col("_cs"), F.lit(0))).cast("bigint").alias(total_name),
         F.when(first_in_range, F.col("_cd")).otherwise(F.lag(date).over(w)).alias(previous_name),
     )
+
+
+def range_partitioned(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Range-partition ``df`` on ``order``. Without an explicit count AQE sizes the ranges
+    from the data (it only merges neighbouring ranges, so range order is kept)."""
+    if partitions:
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
