@@ -130,3 +130,32 @@ def incidence_pagerank(incidence: DataFrame, group: str, node: str, nodes: DataF
         if delta < tol:
             break
     return score.select("node", "s")
+
+
+def pair_counts(incidence: DataFrame, group: str, node: str, min_count: int = 1,
+                block: int = 1000) -> DataFrame:
+    """(node_a, node_b, together) for unordered pairs node_a < node_b that share at
+    least ``min_count`` groups; ``incidence`` holds distinct non-NULL (group, node) rows.
+
+    Unlike the operators above, the answer is itself about pairs, so each group's pairs
+    are formed - but never all in one task. A group with k nodes is cut into
+    ceil(k / ``block``) shards by a hash of the node, and every (shard, shard) pair of a
+    group is its own join key: a pair (a, b) meets exactly once, under
+    (group, shard(a), shard(b)), and no key forms more than about ``block``^2 pairs.
+    Small groups keep one shard and are not replicated. Pair counts are partially
+    aggregated in each task before the shuffle on the pair.
+    """
+    sizes = incidence.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
+    shards = F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block))).cast("int")
+    inc = (incidence.join(sizes, group)
+                    .withColumn("_s", shards)
+                    .withColumn("_h", F.pmod(F.xxhash64(node), F.col("_s")).cast("int")))
+    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    a = inc.select(group, F.col("_h").alias("_ha"), every.alias("_hb"),
+                   F.col(node).alias("node_a"))
+    b = inc.select(group, every.alias("_ha"), F.col("_h").alias("_hb"),
+                   F.col(node).alias("node_b"))
+    return (a.join(b, [group, "_ha", "_hb"])
+             .where(F.col("node_a") < F.col("node_b"))
+             .groupBy("node_a", "node_b").agg(F.count(F.lit(1)).alias("together"))
+             .where(F.col("together") >= min_count))

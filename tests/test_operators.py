@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.graph import connected_components, incidence_pagerank, star_edges
+from strata.operators.graph import (connected_components, incidence_pagerank, pair_counts,
+                                   star_edges)
 from strata.operators.keys import numbered_plain, surrogate_key
 from strata.operators.quality import Rule, rule_counts, violations
 from strata.operators.ranking import global_rank
@@ -178,6 +179,28 @@ def test_pagerank_equals_dense_power_iteration(spark):
         assert abs(value - s[idx[node]]) <= 1e-6 * s[idx[node]]
 
 
+def test_pair_counts_equal_brute_force_with_a_sharded_group(spark):
+    from collections import Counter
+    from itertools import combinations
+
+    rnd = random.Random(3)
+    inc = set()
+    for g in range(80):
+        for _ in range(rnd.randrange(1, 6)):
+            inc.add((f"g{g:02d}", f"p{rnd.randrange(30):02d}"))
+    inc |= {("hot", f"p{p:02d}") for p in range(30)}   # one group holding every node
+    inc.add(("solo", "p00"))
+    groups = {}
+    for g, p in inc:
+        groups.setdefault(g, []).append(p)
+    want = Counter(pair for nodes in groups.values() for pair in combinations(sorted(nodes), 2))
+    df = spark.createDataFrame(sorted(inc), "g string, p string")
+    for block, min_count in ((4, 1), (1000, 1), (4, 3)):
+        got = {(r["node_a"], r["node_b"]): r["together"]
+               for r in pair_counts(df, "g", "p", min_count, block).collect()}
+        assert got == {k: v for k, v in want.items() if v >= min_count}
+
+
 def test_running_by_key_equals_window_with_a_hot_key(spark):
     from strata.operators.ranking import running_by_key
 
