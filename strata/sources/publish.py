@@ -21,7 +21,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 POINTER_SCHEMA = "version string, batch_id string, row_count bigint, published_at timestamp_ntz"
@@ -101,3 +101,63 @@ def read_current(spark: SparkSession, root: str, layer: str, table: str) -> Data
     if cur is None:
         raise FileNotFoundError(f"{layer}.{table} has never been published under {root}")
     return spark.read.parquet(cur.path)
+
+
+# --- Bucketed tables: merges that rewrite only what they touch -------------------------
+#
+# A table updated by many small merges (streaming upserts) would cost a full rewrite per
+# merge as a versioned table. Instead it is stored hash-partitioned on its key into a
+# fixed number of buckets,
+#
+#     <root>/<layer>/<table>/buckets/_bucket=<n>/
+#
+# and a merge reads and rewrites only the buckets its incoming keys fall into, with
+# dynamic partition overwrite: the write stages its files and, at job commit, replaces
+# exactly the bucket folders it produced. A failed write leaves every bucket as it was.
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """The bucket of a row: a hash of its key columns (NULL keys hash to one bucket)."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _buckets_path(root: str, layer: str, table: str) -> str:
+    return f"{table_root(root, layer, table)}/buckets"
+
+
+def read_buckets(spark: SparkSession, root: str, layer: str, table: str,
+                 only: list[int] | None = None) -> DataFrame | None:
+    """Rows of a bucketed table (all buckets, or those in ``only``, pruned at the scan)
+    without the bucket column; None if nothing was written yet."""
+    try:
+        df = spark.read.parquet(_buckets_path(root, layer, table))
+    except Exception as exc:  # a table that was never written has no folder yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    if only is not None:
+        df = df.where(F.col(BUCKET).isin(only))
+    return df.drop(BUCKET)
+
+
+def merge_buckets(incoming: DataFrame, keys: list[str], buckets: int, root: str, layer: str,
+                  table: str, merge) -> None:
+    """Apply ``merge(stored, incoming) -> rows`` to the buckets that ``incoming``'s keys
+    fall into; ``stored`` holds those buckets' current rows, or is None on the first
+    write. The merged rows are checkpointed before they replace their buckets, so the
+    write never reads the folders it overwrites.
+
+    The list of touched buckets goes to the driver: at most ``buckets`` integers.
+    """
+    spark = incoming.sparkSession
+    touched = [r[0] for r in incoming.select(bucket_of(keys, buckets)).distinct().collect()]
+    if not touched:
+        return
+    stored = read_buckets(spark, root, layer, table, touched)
+    merged = (merge(stored, incoming).withColumn(BUCKET, bucket_of(keys, buckets))
+                                     .checkpoint(eager=True))
+    (merged.repartition(BUCKET).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(BUCKET).parquet(_buckets_path(root, layer, table)))

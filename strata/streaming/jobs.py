@@ -3,8 +3,9 @@
 Raw tables are read as file streams (new Parquet files are new rows). Each job keeps
 its progress in a checkpoint folder, so a stopped and restarted query resumes where
 it committed: the sales ingest uses the exactly-once file sink; the others update
-their target table from ``foreachBatch``, keyed by the micro-batch id so that a replayed
-micro-batch rewrites the same result instead of adding to it.
+their target table from ``foreachBatch`` so that a replayed micro-batch rewrites the
+same result instead of adding to it. The upserting jobs (daily revenue, latest
+customer) keep bucketed tables and rewrite only the buckets a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -20,7 +21,11 @@ from strata.plans.history import merge_latest_customers
 from strata.operators.quality import rule_counts
 from strata.schemas import BRONZE
 from strata.session import scratch_path
-from strata.sources.publish import current, read_current, write_version
+from strata.sources.publish import merge_buckets, read_buckets, read_current, write_version
+
+# Buckets of the tables the streaming upserts keep; a micro-batch rewrites only the
+# buckets its keys fall into.
+DEFAULT_BUCKETS = 64
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -61,28 +66,31 @@ def streaming_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- Daily revenue, updated as late lines arrive ---------------------------------------
 
-def _merge_days(spark: SparkSession, root: str, updates: DataFrame, batch_id: int) -> None:
+def _merge_days(root: str, updates: DataFrame, buckets: int) -> None:
     fresh = updates.select("order_day", "revenue", "lines")
-    if current(spark, root, "gold", "daily_revenue") is None:
-        merged = fresh
-    else:
-        old = read_current(spark, root, "gold", "daily_revenue")
-        merged = old.join(fresh.select("order_day"), "order_day", "left_anti").unionByName(fresh)
-    write_version(merged, root, "gold", "daily_revenue", str(batch_id))
 
+    def replace_days(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        if stored is None:
+            return fresh
+        return stored.join(fresh.select("order_day"), "order_day", "left_anti").unionByName(fresh)
+
+    merge_buckets(fresh, ["order_day"], buckets, root, "gold", "daily_revenue", replace_days)
 
-def start_daily_revenue(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+
+def start_daily_revenue(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                        buckets: int = DEFAULT_BUCKETS):
     """Running revenue and line count per order day, kept in streaming state (no
     watermark, so late lines still update their day); each micro-batch's changed days
-    replace their rows in the published daily table."""
-    spark = lines.sparkSession
+    replace their rows in the bucketed daily table, rewriting only the buckets those
+    days fall into. A replayed micro-batch carries the same totals, so it rewrites the
+    same rows."""
     cleansed = silver.silver_sales(lines, F.localtimestamp(), strict=False)
     daily = (cleansed.where(F.col("sls_order_dt").isNotNull())
                      .groupBy(F.col("sls_order_dt").alias("order_day"))
                      .agg(F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("revenue"),
                           F.count(F.lit(1)).alias("lines")))
     writer = (daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                   .foreachBatch(lambda df, bid: _merge_days(spark, root, df, bid)))
+                   .foreachBatch(lambda df, bid: _merge_days(root, df, buckets)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -91,7 +99,7 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-daily")
     _run(start_daily_revenue(stream_table(spark, source_dir, "crm_sales_details"), base,
                              f"{base}/_checkpoint"))
-    return read_current(spark, base, "gold", "daily_revenue")
+    return read_buckets(spark, base, "gold", "daily_revenue")
 
 
 # --- Quality monitor: rule failure counts per micro-batch ------------------------------
@@ -179,19 +187,21 @@ def streaming_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- Customers: keep the latest cleansed record per id ---------------------------------
 
 def start_customer_latest(records: DataFrame, root: str, checkpoint: str,
-                          available_now: bool = True):
-    """Upsert each micro-batch of raw customer records into the silver customer table
-    under ``root`` (latest record per id, as the batch rebuild keeps it)."""
-    spark = records.sparkSession
+                          available_now: bool = True, buckets: int = DEFAULT_BUCKETS):
+    """Upsert each micro-batch of raw customer records into the bucketed silver customer
+    table under ``root`` (latest record per id, as the batch rebuild keeps it). Only the
+    buckets holding the batch's ids are read and rewritten, so a micro-batch costs in
+    proportion to the ids it touches, not to the whole table."""
 
     def upsert(df: DataFrame, batch_id: int) -> None:
         loaded_at = dt.datetime.now().replace(microsecond=0)
-        if current(spark, root, "silver", "crm_cust_info") is None:
-            merged = silver.silver_customers(df, loaded_at)
-        else:
-            merged = merge_latest_customers(read_current(spark, root, "silver", "crm_cust_info"),
-                                            df, loaded_at)
-        write_version(merged, root, "silver", "crm_cust_info", str(batch_id))
+
+        def latest(stored: DataFrame | None, raw: DataFrame) -> DataFrame:
+            if stored is None:
+                return silver.silver_customers(raw, loaded_at)
+            return merge_latest_customers(stored, raw, loaded_at)
+
+        merge_buckets(df, ["cst_id"], buckets, root, "silver", "crm_cust_info", latest)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -202,5 +212,5 @@ def streaming_customer_latest(spark: SparkSession, source_dir: str) -> DataFrame
     base = scratch_path(spark, "stream-customers")
     _run(start_customer_latest(stream_table(spark, source_dir, "crm_cust_info"), base,
                                f"{base}/_checkpoint"))
-    return read_current(spark, base, "silver", "crm_cust_info")
+    return read_buckets(spark, base, "silver", "crm_cust_info")
 

@@ -68,3 +68,38 @@ def test_refresh_counts_match_tables_and_resume_reuses(spark, small_dir, scratch
     assert {r["status"] for (layer, _), r in resumed.items() if layer == "gold"} == {"ok"}
     for (layer, table), r in resumed.items():
         assert read_current(spark, scratch, layer, table).count() == r["row_count"]
+
+
+def test_bucket_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import os
+
+    from strata.sources.publish import bucket_of, merge_buckets, read_buckets
+
+    root = str(tmp_path / "root")
+    folder = f"{root}/silver/kv/buckets"
+
+    def upsert(stored, incoming):
+        if stored is None:
+            return incoming
+        return stored.join(incoming.select("k"), "k", "left_anti").unionByName(incoming)
+
+    def listing():
+        return {d: sorted(f for f in os.listdir(f"{folder}/{d}") if f.endswith(".parquet"))
+                for d in os.listdir(folder) if d.startswith("_bucket=")}
+
+    first = spark.createDataFrame([(k, f"v{k}") for k in range(40)] + [(None, "null key")],
+                                  "k int, v string")
+    merge_buckets(first, ["k"], 8, root, "silver", "kv", upsert)
+    before = listing()
+    change = spark.createDataFrame([(5, "new"), (None, "null again"), (99, "added")],
+                                   "k int, v string")
+    for _ in range(2):   # a replayed batch leaves the same rows
+        merge_buckets(change, ["k"], 8, root, "silver", "kv", upsert)
+    touched = {f"_bucket={r[0]}" for r in change.select(bucket_of(["k"], 8)).distinct().collect()}
+    after = listing()
+    assert set(after) == set(before) | touched
+    assert all(after[d] == before[d] for d in before if d not in touched)
+    assert any(after[d] != before.get(d) for d in touched)
+    want = {k: f"v{k}" for k in range(40)} | {5: "new", None: "null again", 99: "added"}
+    got = {r["k"]: r["v"] for r in read_buckets(spark, root, "silver", "kv").collect()}
+    assert got == want

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from strata.plans import reports, silver
 from strata.plans.model import Warehouse
-from strata.sources.publish import read_current
+from strata.sources.publish import read_buckets, read_current
 from strata.sources.tables import read_table
 from strata.streaming import jobs
 
@@ -55,7 +55,7 @@ def test_daily_revenue_and_monitor_match_batch(spark, small_dir, tmp_path):
     root = str(tmp_path / "root")
     lines = jobs.stream_table(spark, str(incoming), "crm_sales_details", files_per_batch=1)
     jobs._run(jobs.start_daily_revenue(lines, root, str(tmp_path / "ck1")))
-    daily = read_current(spark, root, "gold", "daily_revenue")
+    daily = read_buckets(spark, root, "gold", "daily_revenue")
     assert _rows(daily) == _rows(reports.daily_revenue(Warehouse(spark, small_dir).sales))
     lines = jobs.stream_table(spark, str(incoming), "crm_sales_details", files_per_batch=1)
     jobs._run(jobs.start_quality_monitor(lines, root, str(tmp_path / "ck2")))
@@ -74,7 +74,7 @@ def test_customer_latest_in_any_arrival_order(spark, odd_dir, tmp_path):
     root = str(tmp_path / "root")
     records = jobs.stream_table(spark, str(incoming), "crm_cust_info", files_per_batch=1)
     jobs._run(jobs.start_customer_latest(records, root, str(tmp_path / "ck")))
-    got = read_current(spark, root, "silver", "crm_cust_info")
+    got = read_buckets(spark, root, "silver", "crm_cust_info")
     want = silver.silver_customers(read_table(spark, odd_dir, "crm_cust_info"), dt.datetime.now())
     assert _rows(got, ["dwh_create_date"]) == _rows(want, ["dwh_create_date"])
 
