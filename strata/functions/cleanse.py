@@ -95,8 +95,16 @@ def parse_int_date(c: ColumnLike, strict: bool = False, fmt: str = "yyyyMMdd") -
     """
     value = col(c)
     text = value.cast("string")
-    parsed = _yyyymmdd(value) if fmt == "yyyyMMdd" else F.try_to_date(text, fmt)
-    blank = value.isNull() | (value == 0) | (F.length(text) != 8)
+    if fmt == "yyyyMMdd":
+        # The decimal text of an integer has eight characters exactly in these two
+        # ranges (the negative one counts the sign); no string is built per row.
+        eight = (((value >= 10000000) & (value <= 99999999))
+                 | ((value >= -9999999) & (value <= -1000000)))
+        parsed = _yyyymmdd(value)
+    else:
+        eight = F.length(text) == 8
+        parsed = F.try_to_date(text, fmt)
+    blank = value.isNull() | (value == 0) | ~eight
     if strict:
         parsed = F.when(parsed.isNull(), F.raise_error(
             F.concat(F.lit("impossible date: "), text)).cast("date")).otherwise(parsed)
