@@ -1,12 +1,19 @@
-"""Joins whose small side is broadcast only behind a proven row bound."""
+"""Joins whose small side is broadcast only behind a proven size bound.
+
+Two bounds count as proof. An exact row count known from earlier work (a numbered
+dimension knows its count) marks the side for broadcast up front. Otherwise no hint is
+given and adaptive query execution decides at run time from the measured size of the
+side's shuffle output: under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` the
+join becomes a broadcast join, above it stays a sort-merge join whose skewed fact
+partitions are split. No extra job recomputes a side only to count it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is broadcast to every task; above it the join is left
-# to AQE (sort-merge with skew splitting of hot keys on the large side).
+# A side with a known count up to this many rows is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
@@ -17,10 +24,11 @@ def rows_at_most(df: DataFrame, limit: int) -> bool:
 
 def sized(df: DataFrame, known_rows: int | None = None,
           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is known (or checked) to be within
-    ``max_rows``; otherwise ``df`` unchanged."""
-    small = known_rows <= max_rows if known_rows is not None else rows_at_most(df, max_rows)
-    return F.broadcast(df) if small else df
+    """``df`` marked for broadcast when its known row count is within ``max_rows``;
+    otherwise ``df`` unchanged, leaving the choice to the measured size at run time."""
+    if known_rows is not None and known_rows <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Column | list[str] | str,
