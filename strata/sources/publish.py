@@ -21,6 +21,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,12 +153,18 @@ def merge_buckets(incoming: DataFrame, keys: list[str], buckets: int, root: str,
     The list of touched buckets goes to the driver: at most ``buckets`` integers.
     """
     spark = incoming.sparkSession
-    touched = [r[0] for r in incoming.select(bucket_of(keys, buckets)).distinct().collect()]
-    if not touched:
-        return
-    stored = read_buckets(spark, root, layer, table, touched)
-    merged = (merge(stored, incoming).withColumn(BUCKET, bucket_of(keys, buckets))
-                                     .checkpoint(eager=True))
+    # Kept for the two passes below (touched buckets, then the merge); lost blocks are
+    # recomputed from the batch's own input.
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r[0] for r in incoming.select(bucket_of(keys, buckets)).distinct().collect()]
+        if not touched:
+            return
+        stored = read_buckets(spark, root, layer, table, touched)
+        merged = (merge(stored, incoming).withColumn(BUCKET, bucket_of(keys, buckets))
+                                         .checkpoint(eager=True))
+    finally:
+        incoming.unpersist()
     (merged.repartition(BUCKET).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET).parquet(_buckets_path(root, layer, table)))
