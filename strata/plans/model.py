@@ -8,6 +8,7 @@ dense-key operator and reused by the fact and every report that needs them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +79,20 @@ class Warehouse:
     def dim_product_rows(self) -> DataFrame:
         return gold.dim_product_rows(self.products, self.categories)
 
+    def numbered_dimensions(self) -> tuple[Numbered, Numbered]:
+        """Both numbered dimensions (customers, products), built at the same time.
+
+        Numbering a dimension is a few Spark jobs (sample, write, count); submitting the
+        two from separate driver threads lets their jobs share the cluster instead of
+        waiting for each other."""
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            c = pool.submit(lambda: self.dim_customers)
+            p = pool.submit(lambda: self.dim_products)
+            return c.result(), p.result()
+
     def fact_sales(self, *extra_product_columns: str) -> DataFrame:
-        return gold.fact_sales(self.sales, self.dim_products, self.dim_customers,
-                               extra_product_columns)
+        customers, products = self.numbered_dimensions()
+        return gold.fact_sales(self.sales, products, customers, extra_product_columns)
 
     def fact_lines(self, *extra_product_columns: str) -> DataFrame:
         """Fact rows without product_key, for reports that never read the keys."""
