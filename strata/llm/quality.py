@@ -145,5 +145,13 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with the columns of ``docs``."""
-    return judge(text_measures(docs), ["lang", "source"]).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that pass, with the columns of ``docs``.
+
+    ``doc_id`` names a row: a rejected text removes every row with its id, and rows without an id
+    are kept.
+    """
+    checkpoint_dir(docs.sparkSession)
+    measured = text_measures(docs.select("doc_id", "text", "lang", "source")).drop("text").checkpoint()
+    judged = judge(measured, ["lang", "source"])
+    rejected = judged.where("doc_id IS NOT NULL AND NOT kept").select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)

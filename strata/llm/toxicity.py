@@ -130,8 +130,8 @@ class Landmarks:
         place[near] = np.arange(len(near))
         mine = place[word] >= 0
         similar = self._similar(symbols[mine], place[word[mine]], len(near))
-        told = similar.any(axis=1)
-        at = np.flatnonzero((place[which] >= 0) & told[place[which]])
+        told = np.append(similar.any(axis=1), False)
+        at = np.flatnonzero(told[place[which]])
         if len(at):
             heads = np.flatnonzero(np.r_[True, np.diff(words.text[at]) > 0])
             out[words.text[at[heads]]] = np.maximum.reduceat(similar[place[which[at]]], heads)
