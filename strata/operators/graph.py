@@ -128,8 +128,8 @@ def incidence_pagerank(incidence: DataFrame, group: str, node: str, nodes: DataF
         cached = nxt if nxt.is_cached else None
         score = nxt.drop("_prev")
         if delta < tol:
-            break
-    return score.select("node", "s")
+            return score.select("node", "s")
+    raise RuntimeError(f"scores did not settle within {max_iter} iterations")
 
 
 def pair_counts(incidence: DataFrame, group: str, node: str, min_count: int = 1,

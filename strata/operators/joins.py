@@ -1,37 +1,15 @@
-"""Joins whose small side is broadcast only behind a proven size bound.
+"""Left joins that leave the choice of strategy to measured sizes.
 
-Two bounds count as proof. An exact row count known from earlier work (a numbered
-dimension knows its count) marks the side for broadcast up front. Otherwise no hint is
-given and adaptive query execution decides at run time from the measured size of the
-side's shuffle output: under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` the
-join becomes a broadcast join, above it stays a sort-merge join whose skewed fact
-partitions are split. No extra job recomputes a side only to count it.
+No side is marked for broadcast. Adaptive query execution decides from the measured bytes of a
+side's shuffle output: under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` the join becomes
+a broadcast join, above it stays a sort-merge join whose skewed partitions are split.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# A side with a known count up to this many rows is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def rows_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def sized(df: DataFrame, known_rows: int | None = None,
-          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its known row count is within ``max_rows``;
-    otherwise ``df`` unchanged, leaving the choice to the measured size at run time."""
-    if known_rows is not None and known_rows <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def left_join(left: DataFrame, right: DataFrame, on: Column | list[str] | str,
-              right_rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, on: Column | list[str] | str) -> DataFrame:
     """Left outer join that keeps every left row (multiplied by duplicate right keys)."""
-    return left.join(sized(right, right_rows, max_rows), on, "left")
+    return left.join(right, on, "left")

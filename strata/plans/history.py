@@ -13,7 +13,6 @@ from strata.functions import cleanse as C
 from strata.operators.keys import surrogate_key
 from strata.operators.rows import dedupe_latest
 from strata.plans import silver
-from strata.plans.layers import CLEANSED_CUSTOMERS_SQL, over_warehouse
 from strata.plans.model import Warehouse
 from strata.schemas import STAMP
 from strata.sources.publish import current, read_current, write_version
@@ -158,30 +157,12 @@ def customer_identity_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- The same in SQL -----------------------------------------------------------------
 
-CUSTOMER_HISTORY_VALIDITY_SQL = f"""
-WITH c AS (SELECT DISTINCT * FROM ({CLEANSED_CUSTOMERS_SQL}) x
-           WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL),
-o AS (SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date
-              ORDER BY cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST,
-                       cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST,
-                       cst_gndr DESC NULLS LAST) AS rn FROM c) t WHERE rn = 1)
-SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
-       cst_create_date AS valid_from,
-       CAST(lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) - 1
-            AS DATE) AS valid_to,
-       lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) IS NULL
-         AS is_current
-FROM o"""
-
-
 def _norm_sql(c: str) -> str:
     k = f"replace(replace(upper({c}), ' ', ''), '-', '')"
     return f"(CASE WHEN starts_with({k}, 'NAS') THEN substring({k}, 4) ELSE {k} END)"
 
 
-CUSTOMER_IDENTITY_LINKS_SQL = over_warehouse(f"""
-, k AS (SELECT DISTINCT cst_key FROM crm_cust_info WHERE cst_key IS NOT NULL)
+CUSTOMER_IDENTITY_LINKS_SQL = (f"""WITH k AS (SELECT DISTINCT cst_key FROM crm_cust_info WHERE cst_key IS NOT NULL)
 SELECT cst_key,
        cst_key IN (SELECT cid FROM s_erp_customers WHERE cid IS NOT NULL) AS erp_exact,
        {_norm_sql('cst_key')} IN (SELECT {_norm_sql('cid')} FROM erp_cust_az12

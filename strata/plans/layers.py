@@ -1,9 +1,6 @@
 """Jobs that return one silver or gold table built from a folder of raw tables.
 
-Each job takes ``(spark, source_dir)``. The ``*_SQL`` constants state the same results in
-plain SQL (DuckDB dialect) over the raw tables registered as views; the test-suite
-compares the jobs with them. The load stamp column is left out of the SQL, since it is
-the load time of the run.
+Each job takes ``(spark, source_dir)``.
 """
 
 from __future__ import annotations
@@ -52,151 +49,3 @@ def gold_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).fact_sales()
-
-
-# --- The same tables in SQL, as common table expressions over the raw tables. ---
-
-CLEANSED_CUSTOMERS_SQL = """
-SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
-       trim(cst_lastname, ' ') AS cst_lastname,
-       CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Bachelor'
-            WHEN 'M' THEN 'Married' ELSE 'N/A' END AS cst_marital_status,
-       CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female'
-            WHEN 'M' THEN 'Male' ELSE 'N/A' END AS cst_gndr,
-       cst_create_date
-FROM crm_cust_info"""
-
-SILVER_CUSTOMERS_SQL = f"""
-SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,
-       cst_create_date
-FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY cst_id
-      ORDER BY cst_create_date DESC NULLS FIRST, cst_key ASC NULLS FIRST,
-               cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
-               cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-  FROM ({CLEANSED_CUSTOMERS_SQL}) c) t
-WHERE rn = 1
-"""
-
-SILVER_PRODUCTS_SQL = """
-SELECT prd_id,
-       upper(trim(replace(substring(prd_key, 1, 5), '-', '_'), ' ')) AS cat_id,
-       upper(trim(substring(prd_key, 7), ' ')) AS prd_key,
-       prd_nm, coalesce(prd_cost, 0) AS prd_cost,
-       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-            WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS prd_line,
-       prd_start_dt,
-       CAST(next_start - 1 AS DATE) AS prd_end_dt
-FROM (
-  SELECT *, lead(prd_start_dt) OVER (
-      PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST)
-      AS next_start
-  FROM crm_prd_info) t
-"""
-
-
-def _int_date_sql(c: str) -> str:
-    return (f"CASE WHEN {c} IS NULL OR {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL "
-            f"ELSE CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END AS {c}")
-
-
-SILVER_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {_int_date_sql('sls_order_dt')},
-       {_int_date_sql('sls_ship_dt')},
-       {_int_date_sql('sls_due_dt')},
-       CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-                 OR sls_sales <> sls_quantity * abs(sls_price)
-            THEN sls_quantity * sls_price ELSE sls_sales END AS sls_sales,
-       sls_quantity,
-       CASE WHEN sls_price IS NULL OR sls_price <= 0
-            THEN CAST(trunc(CAST(sls_sales AS DOUBLE) / nullif(sls_quantity, 0)) AS INTEGER)
-            ELSE sls_price END AS sls_price
-FROM crm_sales_details
-"""
-
-SILVER_ERP_CUSTOMERS_SQL = """
-SELECT CASE WHEN lower(substring(cid, 1, 3)) = 'nas' THEN substring(cid, 4) ELSE cid END AS cid,
-       CASE WHEN bdate > current_date THEN NULL ELSE bdate END AS bdate,
-       CASE WHEN lower(substring(gen, 1, 1)) = 'm' THEN 'Male'
-            WHEN lower(substring(gen, 1, 1)) = 'f' THEN 'Female' ELSE 'N/A' END AS gen
-FROM erp_cust_az12
-"""
-
-SILVER_LOCATIONS_SQL = """
-SELECT replace(cid, '-', '') AS cid,
-       CASE WHEN trim(cntry, ' ') = 'DE' THEN 'Germany'
-            WHEN trim(cntry, ' ') IN ('US', 'USA', 'United States') THEN 'United States Of America'
-            WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'N/A'
-            ELSE cntry END AS cntry
-FROM erp_loc_a101
-"""
-
-SILVER_CATEGORIES_SQL = "SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2"
-
-DIM_CUSTOMERS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY customer_id ASC NULLS LAST,
-         customer_number ASC NULLS FIRST, first_name ASC NULLS FIRST,
-         last_name ASC NULLS FIRST, country ASC NULLS FIRST, marital_status ASC NULLS FIRST,
-         gender ASC NULLS FIRST, birthdate ASC NULLS FIRST, create_date ASC NULLS FIRST)
-       AS BIGINT) AS customer_key, *
-FROM (
-  SELECT ci.cst_id AS customer_id, ci.cst_key AS customer_number,
-         ci.cst_firstname AS first_name, ci.cst_lastname AS last_name, la.cntry AS country,
-         ci.cst_marital_status AS marital_status,
-         CASE WHEN ci.cst_gndr <> 'N/A' THEN ci.cst_gndr ELSE coalesce(ca.gen, 'N/A') END
-           AS gender,
-         ca.bdate AS birthdate, ci.cst_create_date AS create_date
-  FROM s_customers ci
-  LEFT JOIN s_erp_customers ca ON ci.cst_key = ca.cid
-  LEFT JOIN s_locations la ON ci.cst_key = la.cid) j
-"""
-
-DIM_PRODUCTS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY product_number ASC NULLS LAST,
-         start_date ASC NULLS LAST, product_id ASC NULLS LAST,
-         product_name ASC NULLS FIRST, category_id ASC NULLS FIRST, category ASC NULLS FIRST,
-         "sub-category" ASC NULLS FIRST, maintainence ASC NULLS FIRST, cost ASC NULLS FIRST,
-         product_line ASC NULLS FIRST) AS BIGINT) AS product_key, *
-FROM (
-  SELECT pn.prd_id AS product_id, pn.prd_key AS product_number, pn.prd_nm AS product_name,
-         pn.cat_id AS category_id, pc.cat AS category, pc.subcat AS "sub-category",
-         pc.maintenance AS maintainence, pn.prd_cost AS cost, pn.prd_line AS product_line,
-         pn.prd_start_dt AS start_date
-  FROM s_products pn LEFT JOIN s_categories pc ON pn.cat_id = pc.id
-  WHERE pn.prd_end_dt IS NULL) j
-"""
-
-FACT_SALES_SQL = """
-SELECT sd.sls_ord_num AS order_number, pr.product_key, sd.sls_cust_id AS customer_id,
-       sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date,
-       sd.sls_due_dt AS dur_date, sd.sls_sales AS sales_amount,
-       sd.sls_quantity AS sales_quantity, sd.sls_price AS price
-FROM s_sales sd
-LEFT JOIN dim_products pr ON sd.sls_prd_key = pr.product_number
-LEFT JOIN dim_customers cu ON sd.sls_cust_id = cu.customer_id
-"""
-
-# Silver and gold as common table expressions, for SQL statements of reports.
-WAREHOUSE_CTES = (
-    f"s_customers AS ({SILVER_CUSTOMERS_SQL}),\n"
-    f"s_products AS ({SILVER_PRODUCTS_SQL}),\n"
-    f"s_sales AS ({SILVER_SALES_SQL}),\n"
-    f"s_erp_customers AS ({SILVER_ERP_CUSTOMERS_SQL}),\n"
-    f"s_locations AS ({SILVER_LOCATIONS_SQL}),\n"
-    f"s_categories AS ({SILVER_CATEGORIES_SQL}),\n"
-    f"dim_customers AS ({DIM_CUSTOMERS_SQL}),\n"
-    f"dim_products AS ({DIM_PRODUCTS_SQL}),\n"
-    f"fact_sales AS ({FACT_SALES_SQL})"
-)
-
-
-def over_warehouse(select: str) -> str:
-    """A SQL statement that can use the silver (s_*) and gold tables by name."""
-    return f"WITH {WAREHOUSE_CTES}\n{select}"
-
-
-GOLD_DIM_CUSTOMERS_SQL = over_warehouse("SELECT * FROM dim_customers")
-GOLD_DIM_PRODUCTS_SQL = over_warehouse("SELECT * FROM dim_products")
-GOLD_FACT_SALES_SQL = over_warehouse("SELECT * FROM fact_sales")

@@ -75,7 +75,7 @@ class _Run:
         except Exception as exc:  # one table's failure must not stop the others
             status, count = "failed", None
             sqlstate = exc.getSqlState() if isinstance(exc, PySparkException) else None
-            error = f"{type(exc).__name__}: {exc}"[:2000]
+            error = f"{type(exc).__name__}: {exc}"
         ended = started + dt.timedelta(seconds=time.monotonic() - clock)
         self.rows.append((self.batch_id, self.layer, name, status, count, started, ended,
                           (ended - started).total_seconds(), sqlstate, error))

@@ -19,7 +19,6 @@ from strata.operators.joins import left_join
 from strata.operators.ranking import count_strictly_below, running_by_key
 from strata.operators.rows import versions_valid_on
 from strata.plans import gold
-from strata.plans.layers import over_warehouse
 from strata.plans.model import Warehouse
 
 
@@ -276,7 +275,7 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    versions = (Warehouse(spark, source_dir).products.drop("dwh_create_date").distinct()
+    versions = (Warehouse(spark, source_dir).products.drop("dwh_create_date", "prd_end_dt").distinct()
                 .where(F.col("prd_start_dt").isNotNull()))
     w = Window.partitionBy("cat_id", "prd_key").orderBy("prd_start_dt", "prd_id")
     prev = versions.withColumn("prev_cost", F.lag("prd_cost").over(w)).withColumn(
@@ -311,8 +310,8 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(bought, F.col("first_order")).alias("first_order"),
         F.when(bought, F.col("last_order")).alias("last_order"),
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
-        "top_category")
+        F.when(bought, F.coalesce(F.col("revenue"), F.lit(0))).otherwise(0).cast("bigint")
+         .alias("revenue"), "top_category")
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
@@ -351,26 +350,26 @@ FACT_WITH_PRODUCTS = """
 fp AS (SELECT f.*, p.product_number, p.category, p."sub-category" AS subcategory
        FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key)"""
 
-MONTHLY_SALES_SQL = over_warehouse("""
+MONTHLY_SALES_SQL = ("""
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
        CAST(sum(sales_amount) AS BIGINT) AS revenue, CAST(sum(sales_quantity) AS BIGINT) AS units,
        count(DISTINCT order_number) AS orders, count(DISTINCT customer_id) AS customers,
        count(*) AS lines
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1""")
 
-CATEGORY_YEARLY_SALES_SQL = over_warehouse(f""", {FACT_WITH_PRODUCTS}
+CATEGORY_YEARLY_SALES_SQL = (f"""WITH {FACT_WITH_PRODUCTS}
 SELECT CAST(year(order_date) AS INTEGER) AS year, category, subcategory,
        CAST(sum(sales_amount) AS BIGINT) AS revenue, CAST(sum(sales_quantity) AS BIGINT) AS units,
        count(*) AS lines
 FROM fp WHERE order_date IS NOT NULL GROUP BY ALL""")
 
-COUNTRY_SALES_SQL = over_warehouse("""
+COUNTRY_SALES_SQL = ("""
 SELECT c.country, CAST(sum(f.sales_amount) AS BIGINT) AS revenue,
        count(DISTINCT f.order_number) AS orders, count(DISTINCT f.customer_id) AS customers
 FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
 GROUP BY c.country""")
 
-CUSTOMER_LIFETIME_SQL = over_warehouse("""
+CUSTOMER_LIFETIME_SQL = ("""
 SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
        count(DISTINCT order_number) AS orders, CAST(sum(sales_quantity) AS BIGINT) AS units,
        CAST(sum(sales_amount) AS BIGINT) AS revenue,
@@ -379,7 +378,7 @@ SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_orde
          AS avg_order_value
 FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY customer_id""")
 
-TOP_PRODUCTS_PER_CATEGORY_SQL = over_warehouse(f""", {FACT_WITH_PRODUCTS},
+TOP_PRODUCTS_PER_CATEGORY_SQL = (f"""WITH {FACT_WITH_PRODUCTS},
 pp AS (SELECT product_key, product_number, category,
               CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
        FROM fp WHERE product_key IS NOT NULL GROUP BY ALL),
@@ -387,8 +386,7 @@ rk AS (SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY revenue DESC)
               AS rank FROM pp)
 SELECT category, product_key, product_number, revenue, rank FROM rk WHERE rank <= 10""")
 
-TOP_CUSTOMERS_SQL = over_warehouse("""
-, pc AS (SELECT customer_id, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
+TOP_CUSTOMERS_SQL = ("""WITH pc AS (SELECT customer_id, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
                 count(DISTINCT order_number) AS orders
          FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY customer_id),
 rk AS (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank FROM pc),
@@ -398,13 +396,13 @@ nm AS (SELECT customer_id, first_name, last_name, country FROM (
 SELECT rk.customer_id, revenue, orders, rank, nm.first_name, nm.last_name, nm.country
 FROM rk LEFT JOIN nm ON rk.customer_id = nm.customer_id WHERE rank <= 100""")
 
-ORDER_TOTALS_SQL = over_warehouse("""
+ORDER_TOTALS_SQL = ("""
 SELECT sls_ord_num AS order_number, min(sls_cust_id) AS customer_id,
        min(sls_order_dt) AS order_date, max(sls_ship_dt) AS ship_date, count(*) AS lines,
        CAST(sum(sls_quantity) AS BIGINT) AS units, CAST(sum(sls_sales) AS BIGINT) AS total
 FROM s_sales GROUP BY sls_ord_num""")
 
-SHIPPING_LAG_MONTHLY_SQL = over_warehouse("""
+SHIPPING_LAG_MONTHLY_SQL = ("""
 SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, count(*) AS lines,
        avg(sls_ship_dt - sls_order_dt) AS avg_lag,
        CAST(max(sls_ship_dt - sls_order_dt) AS INTEGER) AS max_lag,
@@ -412,8 +410,7 @@ SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, count(*) AS lin
        count_if(sls_ship_dt - sls_order_dt < 0) AS negative
 FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL GROUP BY 1""")
 
-SALES_WITH_PRODUCT_VERSION_SQL = over_warehouse("""
-, pairs AS (SELECT DISTINCT sls_prd_key AS k, sls_order_dt AS d FROM s_sales
+SALES_WITH_PRODUCT_VERSION_SQL = ("""WITH pairs AS (SELECT DISTINCT sls_prd_key AS k, sls_order_dt AS d FROM s_sales
             WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL),
 m AS (SELECT k, d, prd_id, prd_cost, prd_start_dt, prd_end_dt,
              row_number() OVER (PARTITION BY k, d ORDER BY prd_start_dt DESC, prd_id DESC) AS rn
@@ -423,8 +420,7 @@ SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, m.prd_id, m.pr
        m.prd_start_dt, m.prd_end_dt
 FROM s_sales s LEFT JOIN m ON m.k = s.sls_prd_key AND m.d = s.sls_order_dt AND m.rn = 1""")
 
-COHORT_RETENTION_SQL = over_warehouse("""
-, act AS (SELECT DISTINCT sls_cust_id AS c, CAST(date_trunc('month', sls_order_dt) AS DATE) AS m
+COHORT_RETENTION_SQL = ("""WITH act AS (SELECT DISTINCT sls_cust_id AS c, CAST(date_trunc('month', sls_order_dt) AS DATE) AS m
           FROM s_sales WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL),
 fst AS (SELECT c, min(m) AS cohort FROM act GROUP BY c),
 sz AS (SELECT cohort, count(*) AS cohort_size FROM fst GROUP BY cohort),
@@ -434,8 +430,7 @@ cnt AS (SELECT cohort, CAST((year(m) - year(cohort)) * 12 + month(m) - month(coh
 SELECT cohort, months_since, cohort_size, active, active / cohort_size AS retention
 FROM cnt JOIN sz USING (cohort)""")
 
-REPEAT_PURCHASE_RATE_SQL = over_warehouse("""
-, s AS (SELECT * FROM s_sales WHERE sls_cust_id IS NOT NULL AND sls_ord_num IS NOT NULL
+REPEAT_PURCHASE_RATE_SQL = ("""WITH s AS (SELECT * FROM s_sales WHERE sls_cust_id IS NOT NULL AND sls_ord_num IS NOT NULL
         AND sls_order_dt IS NOT NULL),
 oy AS (SELECT sls_ord_num, CAST(year(min(sls_order_dt)) AS INTEGER) AS year FROM s GROUP BY 1),
 pc AS (SELECT year, sls_cust_id, count(*) AS orders
@@ -445,8 +440,7 @@ SELECT year, count(*) AS customers, count_if(orders >= 2) AS repeaters,
        count_if(orders >= 2) / count(*) AS rate
 FROM pc GROUP BY year""")
 
-RFM_SEGMENTS_SQL = over_warehouse("""
-, per AS (SELECT sls_cust_id AS customer_id,
+RFM_SEGMENTS_SQL = ("""WITH per AS (SELECT sls_cust_id AS customer_id,
                  CAST(DATE '2026-07-01' - max(sls_order_dt) AS INTEGER) AS recency_days,
                  count(DISTINCT sls_ord_num) AS frequency,
                  CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS monetary
@@ -461,7 +455,7 @@ sc AS (SELECT per.*,
 SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR)
           AS segment FROM sc""")
 
-CATEGORY_YOY_GROWTH_SQL = over_warehouse(f""", {FACT_WITH_PRODUCTS},
+CATEGORY_YOY_GROWTH_SQL = (f"""WITH {FACT_WITH_PRODUCTS},
 y AS (SELECT CAST(year(order_date) AS INTEGER) AS year, category,
              CAST(sum(sales_amount) AS BIGINT) AS revenue
       FROM fp WHERE order_date IS NOT NULL GROUP BY ALL)
@@ -469,8 +463,7 @@ SELECT a.year, a.category, a.revenue, b.revenue AS prev_revenue,
        CASE WHEN b.revenue <> 0 THEN (a.revenue - b.revenue) / b.revenue END AS growth
 FROM y a LEFT JOIN y b ON b.year = a.year - 1 AND b.category IS NOT DISTINCT FROM a.category""")
 
-CUSTOMER_RUNNING_REVENUE_SQL = over_warehouse("""
-, o AS (SELECT sls_ord_num AS order_number, min(sls_cust_id) AS customer_id,
+CUSTOMER_RUNNING_REVENUE_SQL = ("""WITH o AS (SELECT sls_ord_num AS order_number, min(sls_cust_id) AS customer_id,
                min(sls_order_dt) AS order_date, CAST(sum(sls_sales) AS BIGINT) AS total
         FROM s_sales GROUP BY sls_ord_num)
 SELECT customer_id, order_number, order_date,
@@ -481,8 +474,7 @@ SELECT customer_id, order_number, order_date,
 FROM o WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_number NULLS LAST)""")
 
-AGE_BAND_SALES_SQL = over_warehouse("""
-, j AS (SELECT f.*, c.customer_id AS dim_cid, c.birthdate, c.gender
+AGE_BAND_SALES_SQL = ("""WITH j AS (SELECT f.*, c.customer_id AS dim_cid, c.birthdate, c.gender
         FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id),
 a AS (SELECT *, year(order_date) - year(birthdate)
                 - CASE WHEN month(order_date) < month(birthdate)
@@ -497,7 +489,7 @@ SELECT CASE WHEN dim_cid IS NULL OR birthdate IS NULL OR order_date IS NULL THEN
        count(DISTINCT customer_id) AS customers, count(*) AS lines
 FROM a GROUP BY ALL""")
 
-SALES_ROLLUP_SQL = over_warehouse(f""", {FACT_WITH_PRODUCTS},
+SALES_ROLLUP_SQL = (f"""WITH {FACT_WITH_PRODUCTS},
 j AS (SELECT fp.*, c.country FROM fp LEFT JOIN dim_customers c ON fp.customer_id = c.customer_id)
 SELECT CASE grouping(country, category) WHEN 0 THEN 'country_category' WHEN 1 THEN 'country'
             WHEN 2 THEN 'category' ELSE 'all' END AS level,
@@ -505,8 +497,7 @@ SELECT CASE grouping(country, category) WHEN 0 THEN 'country_category' WHEN 1 TH
        count(*) AS lines
 FROM j GROUP BY CUBE (country, category)""")
 
-PRODUCT_COST_CHANGES_SQL = over_warehouse("""
-, v AS (SELECT DISTINCT * FROM s_products WHERE prd_start_dt IS NOT NULL),
+PRODUCT_COST_CHANGES_SQL = ("""WITH v AS (SELECT DISTINCT * EXCLUDE (prd_end_dt) FROM s_products WHERE prd_start_dt IS NOT NULL),
 l AS (SELECT *, lag(prd_cost) OVER w AS prev_cost, row_number() OVER w AS rn
       FROM v WINDOW w AS (PARTITION BY cat_id, prd_key ORDER BY prd_start_dt, prd_id))
 SELECT cat_id, prd_key, prd_id, prd_start_dt, prd_cost, prev_cost,
@@ -514,7 +505,7 @@ SELECT cat_id, prd_key, prd_id, prd_start_dt, prd_cost, prev_cost,
        CASE WHEN prev_cost <> 0 THEN (prd_cost - prev_cost) / prev_cost END AS change_pct
 FROM l WHERE rn > 1""")
 
-CUSTOMER_360_SQL = over_warehouse(f""", {FACT_WITH_PRODUCTS},
+CUSTOMER_360_SQL = (f"""WITH {FACT_WITH_PRODUCTS},
 life AS (SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
                 count(DISTINCT order_number) AS orders, sum(sales_amount) AS revenue
          FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY 1),
@@ -529,13 +520,13 @@ SELECT d.customer_id, d.first_name, d.last_name, d.country, d.gender, d.birthdat
        CASE WHEN coalesce(l.orders, 0) > 0 THEN l.first_order END AS first_order,
        CASE WHEN coalesce(l.orders, 0) > 0 THEN l.last_order END AS last_order,
        CAST(coalesce(l.orders, 0) AS BIGINT) AS orders,
-       CAST(coalesce(l.revenue, 0) AS BIGINT) AS revenue, tc.top_category
+       CAST(CASE WHEN coalesce(l.orders, 0) > 0 THEN coalesce(l.revenue, 0) ELSE 0 END AS BIGINT)
+         AS revenue, tc.top_category
 FROM dim_customers d LEFT JOIN life l ON d.customer_id = l.customer_id
 LEFT JOIN tc ON d.customer_id = tc.customer_id
 WHERE d.customer_id IS NOT NULL""")
 
-DAILY_REVENUE_ANOMALIES_SQL = over_warehouse("""
-, dr AS (SELECT sls_order_dt AS order_day, coalesce(sum(sls_sales), 0) AS revenue
+DAILY_REVENUE_ANOMALIES_SQL = ("""WITH dr AS (SELECT sls_order_dt AS order_day, coalesce(sum(sls_sales), 0) AS revenue
          FROM s_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1),
 cal AS (SELECT CAST(unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))
                     AS DATE) AS order_day FROM dr),

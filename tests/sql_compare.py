@@ -19,6 +19,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def add_tables(con: duckdb.DuckDBPyConnection, tables: dict, scratch: str) -> None:
+    """Write DataFrames as Parquet and register them as views under their names."""
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{scratch}/{name}/*.parquet')")
+
+
 def _norm(v):
     if v is None:
         return None

@@ -20,7 +20,9 @@ def test_star_schema_has_no_single_task_exchange_and_no_python(spark, small_dir)
 
 
 def test_fact_broadcasts_small_dimensions(spark, small_dir):
-    plan = _plan(layers.gold_fact_sales(spark, small_dir))
+    fact = layers.gold_fact_sales(spark, small_dir)
+    fact.collect()
+    plan = _plan(fact)
     assert plan.count("BroadcastHashJoin") >= 2 and "CartesianProduct" not in plan
 
 
