@@ -103,11 +103,15 @@ class Landmarks:
         for a in range(0, n, WORDS_AT_ONCE):
             b = min(a + WORDS_AT_ONCE, n)
             some = slice(*np.searchsorted(word, [a, b]))
-            counts = np.zeros((b - a) * len(self.table))
+            places, weights = [], []
             for code, owner, weight in _triples(symbols[some], word[some]):
                 number = self.number[code]
-                known = number >= 0
-                counts += weight * np.bincount((owner[known] - a) * len(self.table) + number[known], minlength=len(counts))
+                known = np.flatnonzero(number >= 0)
+                places.append((owner[known] - a) * len(self.table) + number[known])
+                weights.append(np.full(len(known), weight))
+            if not places:
+                continue
+            counts = np.bincount(np.concatenate(places), np.concatenate(weights), (b - a) * len(self.table))
             out[a:b] = counts.astype(np.float32).reshape(b - a, -1) @ self.table
         return np.maximum(np.minimum(out, 1) - FLOOR, 0) / (1 - FLOOR)
 
