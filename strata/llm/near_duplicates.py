@@ -12,9 +12,10 @@ at least 80 of every 100 shingles of their union. Groups are the connected compo
   longest common prefixes, are compared first, on full sets. Then the region is searched at
   its least depth, but only between classes that are not connected yet: a region of copies
   costs about one comparison each, and a mixed region is compared in full.
-* A region that is too large for one task is cut into blocks. Members that the links found so
-  far leave outside the region's main group are then compared with every block, so no link
-  is lost to the cut.
+* A region that is too large for one task is cut into blocks, which are searched in a few trees.
+  Members that the links found so far leave outside the region's main group are then compared
+  with every other member, once for all cut regions that share this group, so no link is lost
+  to the cut.
 
 Only verified links reach the graph; regions with the same members are searched once.
 """
@@ -37,6 +38,8 @@ TREES = 32
 DEPTH = 5
 #: Classes of a region that one task compares; larger regions are cut into blocks.
 BLOCK = 512
+#: Trees in which the blocks of a cut region are searched before the outsiders are.
+CUT_TREES = 8
 #: Links need at least this share of the union, in hundredths.
 LEAST_SHARE = 80
 
@@ -70,6 +73,10 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs[fresh], np.r_[0, np.cumsum(fresh)][first]
 
 
+def _lists(bounds: pa.Array, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds, pa.array(np.ascontiguousarray(values).view(np.int64).reshape(-1)))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pieces(whole, "text"):
@@ -91,12 +98,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 region = mix(region ^ trees[:, :, level])
             following = np.roll(trees, -1, axis=1)
             rest = (following[:, :, 0] << np.uint64(31)) | (following[:, :, 1] >> np.uint64(1))
-            listed = lambda x: pa.ListArray.from_arrays(
-                pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * TREES),
-                pa.array(np.ascontiguousarray(x).view(np.int64).reshape(-1)))
+            bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * TREES)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(one.view(np.int64)),
-                 pa.array(two.view(np.int64)), listed(region), listed(rest)],
+                 pa.array(two.view(np.int64)), _lists(bounds, region), _lists(bounds, rest)],
                 ["id", "size", "one", "two", "regions", "rests"])
 
 
@@ -182,6 +187,33 @@ def _search(members: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(_links, "u long, v long"))
 
 
+def _outside_main(cut: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (region, block, rest, id) that put every class of a cut region that is not in the
+    region's main group together with all other classes of the region.
+
+    Cut regions with the same main group are searched as one, so a group that fills a region
+    in every tree is read once and not once per tree.
+    """
+    placed = cut.join(groups.withColumnRenamed("node", "id"), "id")
+    main = (placed.groupBy("region", "component").agg(F.count("id").alias("n"))
+            .groupBy("region").agg(F.max_by("component", "n").alias("main")))
+    merged = (placed.join(main, "region").groupBy("main", "id")
+              .agg(F.min("rest").alias("rest"), F.first("component").alias("component"))
+              .withColumn("outside", F.col("component") != F.col("main")))
+    sizes = (merged.groupBy("main")
+             .agg(F.ceil(F.count_if("outside") / BLOCK).cast("long").alias("parts"),
+                  F.ceil(F.count("id") / BLOCK).cast("long").alias("blocks")).where("parts > 0"))
+    merged = merged.join(sizes, "main").select(
+        "*", F.pmod(F.xxhash64("id"), "blocks").alias("block"),
+        F.pmod(F.xxhash64("id", "rest"), "parts").alias("part")).checkpoint()
+    every = merged.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    outside = merged.where("outside").withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return every.unionByName(outside).select(
+        F.col("main").alias("region"), (F.col("part") * F.col("blocks") + F.col("block")).alias("block"),
+        "rest", "id").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs`` (id long, text).
 
@@ -197,36 +229,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = (signed.where("size > 0 AND id IS NOT NULL").groupBy(*same)
                .agg(F.min("id").alias("rep")))
     labels = (signed.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
-              .select("id", F.explode(F.arrays_zip("regions", "rests")).alias("at"))
-              .select("id", F.col("at.regions").alias("region"), F.col("at.rests").alias("rest")))
-    regions = (labels.groupBy("region").agg(F.count("id").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"))
+              .select("id", F.posexplode(F.arrays_zip("regions", "rests")).alias("tree", "at"))
+              .select("id", "tree", F.col("at.regions").alias("region"), F.col("at.rests").alias("rest")))
+    regions = (labels.groupBy("region")
+               .agg(F.count("id").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"))
                .where("n > 1").groupBy("n", "who").agg(F.min("region").alias("region")).drop("who"))
-    blocks = F.ceil(F.col("n") / BLOCK)
+    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
     members = labels.join(regions, "region").select(
-        "region", F.pmod(F.xxhash64("id", "region"), blocks.cast("long")).alias("block"), "rest", "id",
-        blocks.cast("long").alias("blocks")).distinct().checkpoint()
+        "region", F.pmod(F.xxhash64("id", "region"), blocks).alias("block"), "rest", "id",
+        "tree", blocks.alias("blocks")).distinct().checkpoint()
     texts = docs.where("id IS NOT NULL")
-    links = _search(members.drop("blocks"), texts).distinct().checkpoint()
+    links = _search(members.where((F.col("blocks") == 1) | (F.col("tree") < CUT_TREES)), texts).checkpoint()
     nodes = classes.select(F.col("rep").alias("node"))
     groups = connected_components(nodes, links)
 
     cut = members.where("blocks > 1")
     if not cut.isEmpty():
-        placed = cut.join(groups.withColumnRenamed("node", "id"), "id")
-        main = (placed.groupBy("region", "component").agg(F.count("id").alias("n"))
-                .groupBy("region").agg(F.max_by("component", "n").alias("main")))
-        outside = placed.join(main, "region").where("component != main").select(
-            "region", "id", "rest", "blocks")
-        if not outside.isEmpty():
-            shares = outside.groupBy("region").agg(F.ceil(F.count("id") / BLOCK).cast("long").alias("parts"))
-            outer = outside.join(shares, "region").withColumn(
-                "part", F.pmod(F.xxhash64("id", "rest"), F.col("parts")))
-            inner = cut.join(shares, "region").withColumn(
-                "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            every = outer.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            columns = ["region", (F.col("part") * F.col("blocks") + F.col("block")).alias("block"), "rest", "id"]
-            late = _search(inner.select(*columns).unionByName(every.select(*columns)).distinct(), texts)
-            groups = connected_components(nodes, links.unionByName(late).distinct())
+        groups = groups.checkpoint()
+        late = _search(_outside_main(cut, groups), texts).checkpoint()
+        known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        groups = connected_components(nodes, known.unionByName(late))
 
     named = classes.join(groups, F.col("rep") == F.col("node")).select(*same, "component")
     out = signed.select("id", *same).join(named, same, "left")
