@@ -85,13 +85,13 @@ def _fingerprints(rows: DataFrame, spans: list[int], screen: np.ndarray | None)
                 flat = [row for p in parts for row in p[4]] if len(parts) > 1 else parts[0][4]
                 joined = (np.concatenate([flat[i] for i in order]) if len(parts) > 1 and len(order)
                           else np.asarray(flat, np.uint64).reshape(-1))
-                column = lambda i: np.concatenate([p[i] for p in parts])[order]
+                widths_in_words, seeds, places = (np.concatenate([p[i] for p in parts])[order] for i in (1, 2, 3))
                 around = pa.ListArray.from_arrays(
                     pa.array(np.r_[0, np.cumsum(widths[order])].astype(np.int32)),
                     pa.array(joined.view(np.int64)))
                 hits = pa.StructArray.from_arrays(
-                    [pa.array(column(1)), pa.array(column(2).view(np.int64)),
-                     pa.array(column(3).astype(np.int64)), around],
+                    [pa.array(widths_in_words), pa.array(seeds.view(np.int64)),
+                     pa.array(places.astype(np.int64)), around],
                     ["span", "seed", "place", "around"])
                 ends = np.searchsorted(text[order], np.arange(batch.num_rows + 1))
                 yield pa.RecordBatch.from_arrays(
