@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import ColumnLike, col
 
-# One field per match: a comma, then a quoted field (with doubled quotes inside) or an
-# unquoted run without commas. The record is matched with a comma put in front, so
-# every match is non-empty and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field per match: a comma, then runs without commas and quotes, and quoted runs. A quote
+# that is never closed reaches to the end of the record. The record is matched with a comma
+# put in front, so every match is non-empty and an empty first field is not skipped. The
+# possessive quantifiers keep the stack flat however long a field is.
+FIELD_PATTERN = r',((?:[^",]++|"(?:[^"]++|"")*+(?:"|\z))*+)'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -28,16 +29,15 @@ def split_record(c: ColumnLike) -> Column:
 
 
 def field_value(raw: Column) -> Column:
-    """Value of one raw field: quotes removed and doubled quotes undone; an unquoted
-    empty field is NULL."""
-    quoted = F.startswith(raw, F.lit('"')) & (F.length(raw) >= 2)
+    """Value of one raw field: the quotes around a wholly quoted field are removed and its
+    doubled quotes undone; an unquoted empty field is NULL; any other text stays as it is."""
     inner = F.substring(raw, 2, 2147483647)
     inner = F.substr(inner, F.lit(1), F.length(inner) - 1)
+    quoted = (F.startswith(raw, F.lit('"')) & F.endswith(raw, F.lit('"')) & (F.length(raw) >= 2)
+              & ~F.contains(F.replace(inner, F.lit('""'), F.lit("")), F.lit('"')))
     return (
-        F.when(raw.isNull(), F.lit(None).cast("string"))
-        .when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
-        .when(raw == F.lit(""), F.lit(None).cast("string"))
-        .otherwise(raw)
+        F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(raw != F.lit(""), raw)
     )
 
 

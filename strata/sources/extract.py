@@ -4,13 +4,13 @@ Each input row holds one CSV record (``line``) with its file name and 1-based re
 number. Record 1 of each file is the header and is skipped by position. A file is
 accepted only when all its records are well formed; records of rejected files go to a
 quarantine output with the reason. Parsing is pure Column work (regular-expression field
-split, quote handling, typed casts) and the per-file verdict is a window over the file
-name, so files are judged in parallel and no file is ever gathered on the driver.
+split, quote handling, typed casts). The names of files with a malformed record are
+aggregated and joined back, so the records of one file may lie in any number of tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.csv_fields import field_value, is_integer_text, is_iso_date_text, split_record
@@ -53,12 +53,16 @@ def _typed(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _of_files(parsed: DataFrame, bad: bool) -> DataFrame:
+    """Records of the files that hold a malformed record, or of all others."""
+    names = parsed.where(F.col("reason").isNotNull()).select(F.col("file_name").alias("_bad")).distinct()
+    return parsed.join(names, F.col("file_name").eqNullSafe(F.col("_bad")),
+                       "left_semi" if bad else "left_anti")
+
+
 def accepted_customer_rows(lines: DataFrame) -> DataFrame:
     """Typed customer rows of every file whose records are all well formed."""
-    parsed = parse_customer_records(lines)
-    file_bad = F.max(F.col("reason").isNotNull().cast("int")).over(Window.partitionBy("file_name"))
-    good = parsed.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 0)
-    return _typed(good)
+    return _typed(_of_files(parse_customer_records(lines), bad=False))
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:
@@ -69,7 +73,5 @@ def rejected_records(lines: DataFrame) -> DataFrame:
 
 def rejected_files(lines: DataFrame) -> DataFrame:
     """Records of rejected files (all of them, good and bad), for quarantine."""
-    parsed = parse_customer_records(lines)
-    file_bad = F.max(F.col("reason").isNotNull().cast("int")).over(Window.partitionBy("file_name"))
-    return (parsed.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 1)
-                  .select("file_name", "line_no", "reason", "line"))
+    return (_of_files(parse_customer_records(lines), bad=True)
+            .select("file_name", "line_no", "reason", "line"))

@@ -107,16 +107,17 @@ def read_current(spark: SparkSession, root: str, layer: str, table: str) -> Data
 # --- Bucketed tables: merges that rewrite only what they touch -------------------------
 #
 # A table updated by many small merges (streaming upserts) would cost a full rewrite per
-# merge as a versioned table. Instead it is stored hash-partitioned on its key into a
-# fixed number of buckets,
+# merge as a versioned table. Instead it is split by a hash of its key into buckets. A merge
+# reads the buckets its incoming keys fall into and writes their new rows to a folder of its own,
 #
-#     <root>/<layer>/<table>/buckets/_bucket=<n>/
+#     <root>/<layer>/<table>/buckets/<version>/_bucket=<n>/
 #
-# and a merge reads and rewrites only the buckets its incoming keys fall into, with
-# dynamic partition overwrite: the write stages its files and, at job commit, replaces
-# exactly the bucket folders it produced. A failed write leaves every bucket as it was.
+# and then appends one file to the pointer log that names the new version of each of these
+# buckets. Old folders stay untouched, so a failure at any moment leaves the table as it was
+# before the merge or as it is after it.
 
 BUCKET = "_bucket"
+BUCKET_POINTER_SCHEMA = "bucket int, merge bigint, version string"
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -128,31 +129,40 @@ def _buckets_path(root: str, layer: str, table: str) -> str:
     return f"{table_root(root, layer, table)}/buckets"
 
 
-def read_buckets(spark: SparkSession, root: str, layer: str, table: str,
-                 only: list[int] | None = None) -> DataFrame | None:
-    """Rows of a bucketed table (all buckets, or those in ``only``, pruned at the scan)
-    without the bucket column; None if nothing was written yet."""
+def _bucket_versions(spark: SparkSession, root: str, layer: str, table: str) -> dict[int, tuple[int, str]]:
+    """(number of the merge, version) of every bucket's newest rows: one entry per bucket."""
     try:
-        df = spark.read.parquet(_buckets_path(root, layer, table))
-    except Exception as exc:  # a table that was never written has no folder yet
+        log = spark.read.schema(BUCKET_POINTER_SCHEMA).parquet(
+            f"{_buckets_path(root, layer, table)}/pointer")
+    except Exception as exc:  # a table that was never written has no pointer log yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return {}
         raise
-    if only is not None:
-        df = df.where(F.col(BUCKET).isin(only))
-    return df.drop(BUCKET)
+    newest = log.groupBy("bucket").agg(F.max(F.struct("merge", "version")).alias("at"))
+    return {r["bucket"]: (r["at"]["merge"], r["at"]["version"]) for r in newest.collect()}
+
+
+def _read_versions(spark: SparkSession, path: str, versions: dict[int, tuple[int, str]]) -> DataFrame | None:
+    folders = [f"{path}/{version}/{BUCKET}={n}" for n, (_, version) in sorted(versions.items())]
+    return spark.read.option("recursiveFileLookup", True).parquet(*folders) if folders else None
+
+
+def read_buckets(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame | None:
+    """Current rows of a bucketed table; None if nothing was written yet."""
+    return _read_versions(spark, _buckets_path(root, layer, table),
+                          _bucket_versions(spark, root, layer, table))
 
 
 def merge_buckets(incoming: DataFrame, keys: list[str], buckets: int, root: str, layer: str,
                   table: str, merge) -> None:
     """Apply ``merge(stored, incoming) -> rows`` to the buckets that ``incoming``'s keys
-    fall into; ``stored`` holds those buckets' current rows, or is None on the first
-    write. The merged rows are checkpointed before they replace their buckets, so the
-    write never reads the folders it overwrites.
+    fall into; ``stored`` holds those buckets' current rows, or is None if they have none.
+    ``merge`` keeps at least one row for every key. One merge at a time may run on a table.
 
-    The list of touched buckets goes to the driver: at most ``buckets`` integers.
+    Only the touched buckets and their versions go to the driver: one entry per bucket.
     """
     spark = incoming.sparkSession
+    path = _buckets_path(root, layer, table)
     # Kept for the two passes below (touched buckets, then the merge); lost blocks are
     # recomputed from the batch's own input.
     incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
@@ -160,11 +170,13 @@ def merge_buckets(incoming: DataFrame, keys: list[str], buckets: int, root: str,
         touched = [r[0] for r in incoming.select(bucket_of(keys, buckets)).distinct().collect()]
         if not touched:
             return
-        stored = read_buckets(spark, root, layer, table, touched)
-        merged = (merge(stored, incoming).withColumn(BUCKET, bucket_of(keys, buckets))
-                                         .checkpoint(eager=True))
+        versions = _bucket_versions(spark, root, layer, table)
+        stored = _read_versions(spark, path, {n: versions[n] for n in touched if n in versions})
+        number = 1 + max((merged for merged, _ in versions.values()), default=0)
+        version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        (merge(stored, incoming).withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET)
+         .write.partitionBy(BUCKET).parquet(f"{path}/{version}"))
     finally:
         incoming.unpersist()
-    (merged.repartition(BUCKET).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(_buckets_path(root, layer, table)))
+    spark.createDataFrame([(n, number, version) for n in touched], BUCKET_POINTER_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{path}/pointer")

@@ -30,13 +30,12 @@ DEFAULT_BUCKETS = 64
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of the raw table ``name`` stored as ``<name>.parquet`` files in
-    ``folder`` (a single file or several), with its declared schema."""
-    reader = (spark.readStream.schema(BRONZE[name])
-                   .option("pathGlobFilter", f"{name}*.parquet"))
+    """A file stream of the raw table ``name`` with its declared schema. The table is stored
+    in ``folder`` as one or more files ``<name>*.parquet``, or folders of part files."""
+    reader = spark.readStream.schema(BRONZE[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run(query) -> None:

@@ -50,3 +50,17 @@ def test_rejected_file_is_quarantined_whole(spark):
     got = sorted((r["file_name"], r["line_no"]) for r in
                  extract.rejected_files(_lines(spark)).collect())
     assert got == [("b.csv", n) for n in range(2, 7)]
+
+
+def test_quotes_inside_fields_lose_no_text(spark):
+    """Made-up records: stray, unclosed and very long quoted text."""
+    long = "x,\"\"" * 200_000
+    lines = [("q.csv", 2, '1,ab"c,d"e,"abc"def,,,,2020-01-01'), ("q.csv", 3, f'2,"{long}",,,,,'),
+             ("r.csv", 2, '3,CR3,"abc,Lee,S,F,2020-01-01'), ("s.csv", 2, '4,CR4,,,,,"2020-01-01')]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = {r["line_no"]: r for r in extract.accepted_customer_rows(df).collect()}
+    assert sorted(got) == [2, 3]
+    assert (got[2]["cst_key"], got[2]["cst_firstname"]) == ('ab"c,d"e', '"abc"def')
+    assert got[3]["cst_key"] == long.replace('""', '"')
+    bad = {r["file_name"]: r["reason"] for r in extract.rejected_records(df).collect()}
+    assert bad == {"r.csv": "too_few_fields", "s.csv": "bad_date"}

@@ -84,8 +84,8 @@ def test_bucket_merge_rewrites_only_touched_buckets(spark, tmp_path):
         return stored.join(incoming.select("k"), "k", "left_anti").unionByName(incoming)
 
     def listing():
-        return {d: sorted(f for f in os.listdir(f"{folder}/{d}") if f.endswith(".parquet"))
-                for d in os.listdir(folder) if d.startswith("_bucket=")}
+        return {v: {d for d in os.listdir(f"{folder}/{v}") if d.startswith("_bucket=")}
+                for v in os.listdir(folder) if v != "pointer"}
 
     first = spark.createDataFrame([(k, f"v{k}") for k in range(40)] + [(None, "null key")],
                                   "k int, v string")
@@ -97,9 +97,10 @@ def test_bucket_merge_rewrites_only_touched_buckets(spark, tmp_path):
         merge_buckets(change, ["k"], 8, root, "silver", "kv", upsert)
     touched = {f"_bucket={r[0]}" for r in change.select(bucket_of(["k"], 8)).distinct().collect()}
     after = listing()
-    assert set(after) == set(before) | touched
-    assert all(after[d] == before[d] for d in before if d not in touched)
-    assert any(after[d] != before.get(d) for d in touched)
+    assert all(after[v] == before[v] for v in before)
+    assert [after[v] for v in after if v not in before] == [touched, touched]
+    # A merge that stopped between its write and its pointer leaves no trace in the table.
+    first.write.parquet(f"{folder}/00000009-stopped/_bucket=0")
     want = {k: f"v{k}" for k in range(40)} | {5: "new", None: "null again", 99: "added"}
     got = {r["k"]: r["v"] for r in read_buckets(spark, root, "silver", "kv").collect()}
     assert got == want

@@ -81,8 +81,9 @@ def test_customer_latest_in_any_arrival_order(spark, odd_dir, tmp_path):
 
 def test_late_lines_flag_against_earlier_batches(spark, small_dir, tmp_path):
     incoming = tmp_path / "in"
-    incoming.mkdir()
-    _split(small_dir, "crm_sales_details", str(incoming), 3)
+    parts = incoming / "crm_sales_details.parquet"   # a table stored as a folder of part files
+    parts.mkdir(parents=True)
+    _split(small_dir, "crm_sales_details", str(parts), 3)
     root = str(tmp_path / "root")
     lines = jobs.stream_table(spark, str(incoming), "crm_sales_details", files_per_batch=1)
     jobs._run(jobs.start_late_lines(lines, root, str(tmp_path / "ck")))
