@@ -43,10 +43,29 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str, method: str =
 
 def count_strictly_below(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
     """Add ``name`` = number of rows whose ``value`` is strictly smaller (or strictly
-    larger with ``descending``); NULL values rank last."""
-    key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    ranked = global_rank(df, [key], "_r", method="rank")
-    return ranked.withColumn(name, F.col("_r") - 1).drop("_r")
+    larger with ``descending``); NULL values rank last.
+
+    Rows are counted per distinct value first, so only distinct values are sorted and a value
+    that many rows share costs one row.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+
+    key = F.col("_value").desc_nulls_last() if descending else F.col("_value").asc_nulls_last()
+    counts = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    stored = (range_partitioned(counts, [key], None)
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    offsets, running = [], 0
+    for part, rows in sorted(stored.groupBy("_part").agg(F.sum("_n")).collect()):
+        offsets.append((part, running))
+        running += rows
+    offset_df = spark.createDataFrame(offsets, "_part int, _offset bigint")
+    before = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    below = (stored.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+                   .join(F.broadcast(offset_df), "_part")
+                   .select("_value", (F.col("_offset") + F.col("_before")).alias(name)))
+    return df.join(below, df[value].eqNullSafe(below["_value"])).drop("_value")
 
 
 def running_by_key(df: DataFrame, key: str, order: Sequence[Column], value: str, date: str,

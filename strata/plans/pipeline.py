@@ -28,6 +28,7 @@ from strata.plans import gold, silver
 from strata.schemas import BRONZE, LOAD_LOG
 from strata.session import scratch_path
 from strata.sources import extract
+from strata.sources.csv_files import read_csv_table
 from strata.sources.publish import published_in_batch, read_current, write_version
 from strata.sources.tables import read_table
 
@@ -130,6 +131,15 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, batch_id: str |
     return run.finish()
 
 
+def load_bronze_csv(spark: SparkSession, csv_dir: str, root: str, batch_id: str | None = None,
+                    resume: bool = False) -> DataFrame:
+    """Reload all six bronze tables from CSV files ``<csv_dir>/<table>.csv``. A table with a
+    malformed file keeps its previous content."""
+    run = _Run(spark, root, batch_id or new_batch_id(), "bronze", resume)
+    run.tables({t: (lambda t=t: read_csv_table(spark, csv_dir, t)) for t in BRONZE})
+    return run.finish()
+
+
 def load_customer_extract(spark: SparkSession, source_dir: str, root: str,
                           batch_id: str | None = None) -> DataFrame:
     """Load only the bronze customer table from the CSV extract records."""
@@ -202,13 +212,15 @@ def publish_gold(spark: SparkSession, root: str, batch_id: str | None = None,
 
 def refresh(spark: SparkSession, source_dir: str, root: str, strict: bool = False,
             as_of: dt.datetime | None = None, batch_id: str | None = None,
-            resume: bool = False, layers: Sequence[str] = LAYERS) -> DataFrame:
+            resume: bool = False, layers: Sequence[str] = LAYERS, from_csv: bool = False) -> DataFrame:
     """Load bronze, rebuild silver, publish gold - one batch id - and return the load
-    log rows of this run (one per table)."""
+    log rows of this run (one per table). With ``from_csv`` the folder ``source_dir`` holds
+    one CSV file or folder per table."""
     batch_id = batch_id or new_batch_id()
     logs = []
     if "bronze" in layers:
-        logs.append(load_bronze(spark, source_dir, root, batch_id, resume))
+        load = load_bronze_csv if from_csv else load_bronze
+        logs.append(load(spark, source_dir, root, batch_id, resume))
     if "silver" in layers:
         logs.append(load_silver(spark, root, batch_id, strict, as_of, resume=resume))
     if "gold" in layers:

@@ -7,9 +7,10 @@ failed load leaves no table at all. Instead every load writes a new version fold
 
 and only after that write has succeeded appends one row to the table's pointer log
 
-    <root>/<layer>/<table>/_pointer/   (Parquet: version, batch_id, row_count, published_at)
+    <root>/<layer>/<table>/_pointer/   (Parquet: version, batch_id, row_count, published_at,
+                                         sequence)
 
-Readers resolve the newest pointer and read that version, so they see either the
+Readers resolve the pointer with the highest sequence number and read that version, so they see either the
 previous complete table or the new complete one. A failed write appends no pointer and
 the previous version stays current. The pointer log is also the record a restarted
 batch uses to skip tables it already finished.
@@ -25,7 +26,18 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-POINTER_SCHEMA = "version string, batch_id string, row_count bigint, published_at timestamp_ntz"
+POINTER_SCHEMA = ("version string, batch_id string, row_count bigint, published_at timestamp_ntz, "
+                  "sequence bigint")
+
+
+def utc_now() -> dt.datetime:
+    """The clock time in UTC, the same for every time zone and free of daylight saving."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def new_version() -> str:
+    """A unique folder name that begins with the UTC time."""
+    return f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def table_root(root: str, layer: str, table: str) -> str:
@@ -39,7 +51,7 @@ class Published:
     row_count: int
 
 
-def _pointer_path(root: str, layer: str, table: str) -> str:
+def pointer_path(root: str, layer: str, table: str) -> str:
     return f"{table_root(root, layer, table)}/_pointer"
 
 
@@ -48,7 +60,7 @@ def write_version(df: DataFrame, root: str, layer: str, table: str, batch_id: st
     """Write ``df`` as a new version and make it current. Raises if the write fails,
     in which case the previous version stays current."""
     spark = df.sparkSession
-    version = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     path = f"{table_root(root, layer, table)}/v={version}"
     obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -56,16 +68,18 @@ def write_version(df: DataFrame, root: str, layer: str, table: str, batch_id: st
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = int(obs.get["rows"])
+    log = pointers(spark, root, layer, table)
+    latest = log.agg(F.max("sequence")).first()[0] if log is not None else None
     pointer = spark.createDataFrame(
-        [(version, batch_id, rows, dt.datetime.now())], POINTER_SCHEMA)
-    pointer.coalesce(1).write.mode("append").parquet(_pointer_path(root, layer, table))
+        [(version, batch_id, rows, utc_now(), (latest or 0) + 1)], POINTER_SCHEMA)
+    pointer.coalesce(1).write.mode("append").parquet(pointer_path(root, layer, table))
     return Published(version, path, rows)
 
 
 def pointers(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame | None:
     """The pointer log of one table, or None if it was never published."""
     try:
-        return spark.read.schema(POINTER_SCHEMA).parquet(_pointer_path(root, layer, table))
+        return spark.read.schema(POINTER_SCHEMA).parquet(pointer_path(root, layer, table))
     except Exception as exc:  # an unpublished table has no pointer folder yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -77,7 +91,7 @@ def current(spark: SparkSession, root: str, layer: str, table: str) -> Published
     log = pointers(spark, root, layer, table)
     if log is None:
         return None
-    row = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
+    row = log.orderBy(*[F.col(c).desc() for c in ("sequence", "published_at", "version")]).first()
     if row is None:
         return None
     return Published(row["version"], f"{table_root(root, layer, table)}/v={row['version']}",

@@ -104,3 +104,30 @@ def test_bucket_merge_rewrites_only_touched_buckets(spark, tmp_path):
     want = {k: f"v{k}" for k in range(40)} | {5: "new", None: "null again", 99: "added"}
     got = {r["k"]: r["v"] for r in read_buckets(spark, root, "silver", "kv").collect()}
     assert got == want
+
+
+def test_clock_set_back_does_not_hide_a_new_version(spark, scratch, monkeypatch):
+    from strata.sources import batches, publish
+
+    old, new = (spark.createDataFrame([(x,)], "x int") for x in (1, 2))
+    write_version(old, scratch, "gold", "t", "b1")
+    replace_batch(old, scratch, "gold", "s", 1)
+    for module in (publish, batches):
+        monkeypatch.setattr(module, "utc_now", lambda: dt.datetime(2001, 1, 1))
+    write_version(new, scratch, "gold", "t", "b2")
+    replace_batch(new, scratch, "gold", "s", 1)
+    assert read_current(spark, scratch, "gold", "t").first()["x"] == 2
+    assert read_batches(spark, scratch, "gold", "s").first()["x"] == 2
+
+
+def test_sql_names_follow_later_versions(spark, small_dir, scratch):
+    from strata.plans.names import create_names
+
+    pipeline.refresh(spark, small_dir, scratch)
+    names = create_names(spark, scratch)
+    assert len(names) == 15
+    lines = spark.table("gold.fact_sales")
+    assert lines.count() == read_current(spark, scratch, "gold", "fact_sales").count()
+    assert lines.columns == read_current(spark, scratch, "gold", "fact_sales").columns
+    write_version(lines.limit(3), scratch, "gold", "fact_sales", "later")
+    assert spark.sql("SELECT count(*) FROM gold.fact_sales").first()[0] == 3
