@@ -79,13 +79,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def incidence_pagerank(incidence: DataFrame, group: str, node: str, nodes: DataFrame,
-                       damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000,
+                       damping: float = 0.85, precision: float = 1e-7, max_iter: int = 1000,
                        checkpoint_every: int = 1) -> DataFrame:
     """(node, score) of the damped random walk on the co-membership graph.
 
     Edge weight between two nodes = number of groups holding both. A node without
-    neighbours spreads its score evenly over all nodes; scores sum to 1. Iterates until
-    the L1 change of the score vector is below ``tol``. Every ``checkpoint_every``-th
+    neighbours spreads its score evenly over all nodes; scores sum to 1. Every score is within
+    ``precision`` of its limit, relative to itself. Every ``checkpoint_every``-th
     iteration is checkpointed (the others persisted); an iteration's plan reads the
     previous scores twice, so uncut lineage doubles per iteration - keep it small.
     """
@@ -93,14 +93,20 @@ def incidence_pagerank(incidence: DataFrame, group: str, node: str, nodes: DataF
     checkpoint_dir(spark)
     inc = incidence.select(F.col(group).alias("g"), F.col(node).alias("node")).where(
         F.col("g").isNotNull() & F.col("node").isNotNull()).distinct()
-    sizes = inc.groupBy("g").agg(F.count(F.lit(1)).alias("k"))
-    inc = inc.join(sizes, "g").select("g", "node").checkpoint(eager=True)
-    per_node = (inc.join(sizes, "g").groupBy("node")
+    # A group of one node has no edges.
+    sizes = inc.groupBy("g").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    inc = inc.join(sizes, "g").repartition("g").checkpoint(eager=True)
+    per_node = (inc.groupBy("node")
                    .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col("k") - 1).alias("w")))
     info = (nodes.select("node").join(per_node, "node", "left")
                  .select("node", F.coalesce("c", F.lit(0)).alias("c"),
                          F.coalesce("w", F.lit(0)).alias("w")))
     n = info.count()
+    if n == 0:
+        return info.select("node", F.lit(0.0).alias("s"))
+    # The distance to the limit is at most damping / (1 - damping) times the last change, and no
+    # score is below (1 - damping) / n.
+    tol = precision * (1 - damping) ** 2 / (damping * n)
 
     def with_share(df: DataFrame) -> DataFrame:
         return df.withColumn("x", F.when(F.col("w") > 0, F.col("s") / F.col("w"))
@@ -113,7 +119,7 @@ def incidence_pagerank(incidence: DataFrame, group: str, node: str, nodes: DataF
     for i in range(max_iter):
         x = score.select("node", "x")
         group_sum = inc.join(x, "node").groupBy("g").agg(F.sum("x").alias("sx"))
-        received = inc.join(group_sum, "g").groupBy("node").agg(F.sum("sx").alias("r"))
+        received = inc.select("g", "node").join(group_sum, "g").groupBy("node").agg(F.sum("sx").alias("r"))
         nxt = with_share(score.join(received, "node", "left").select(
             "node", "c", "w", F.col("s").alias("_prev"),
             (F.lit(base) + F.lit(damping) * (F.coalesce("r", F.lit(0.0)) - F.col("c") * F.col("x")

@@ -177,6 +177,7 @@ def test_pagerank_equals_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for node, value in got.items():
         assert abs(value - s[idx[node]]) <= 1e-6 * s[idx[node]]
+    assert incidence_pagerank(inc_df.limit(0), "g", "node", nodes_df.limit(0)).count() == 0
 
 
 def test_pair_counts_equal_brute_force_with_a_sharded_group(spark):
