@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents from an LSH forest over MinHash signatures.
 
-A document is its set of distinct two-word shingles; two documents are linked when they share
-at least 80 of every 100 shingles of their union. Groups are the connected components.
+A document is its set of distinct shingles, runs of ``SHINGLE`` words unless a caller names another
+length; two documents are linked when they share at least 80 of every 100 shingles of their union.
+Groups are the connected components.
 
 * Documents with equal sets form one class, which one member stands for from then on.
 * Every class gets a label in each of ``TREES`` trees: its smallest shingle hashes under the
@@ -23,17 +24,21 @@ Only verified links reach the graph; regions with the same members are searched
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.bytepairs import spread
 from strata.llm.words import SPACE, Words, grams, mix, pieces
 from strata.operators.graph import connected_components
 from strata.session import checkpoint_dir
 from strata.sources.tables import table_path
 
+#: Words in a shingle. Shorter ones call texts alike that differ in several scattered words.
+SHINGLE = 5
 TREES = 32
 DEPTH = 5
 #: Classes of a region that one task compares; larger regions are cut into blocks.
@@ -47,40 +52,38 @@ _FACTORS = (mix(np.arange(1000, 1000 + TREES * DEPTH, dtype=np.uint64)) >> np.ui
 _SALTS = (mix(np.arange(5000, 5000 + TREES * DEPTH, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of every text, end to end, and where each text begins.
 
-    A text of one word has that word as its only shingle; one without words has none.
+    A text of fewer than ``length`` words is one shingle; one without words has none.
     """
     words = Words(texts, SPACE)
     hashes, counts = words.hashes(), np.diff(words.first)
     if not len(hashes):
         return hashes, np.zeros(len(counts) + 1, np.int64)
-    pairs = np.append(grams(hashes, 2), np.uint64(0))
-    last = words.first[1:][counts > 0] - 1
-    single = counts[counts > 0] == 1
-    pairs[last[single]] = mix(hashes[last[single]])
-    keep = np.ones(len(pairs), bool)
-    keep[last[~single]] = False
-    pairs = pairs[keep]
-    sizes = np.where(counts > 1, counts - 1, counts)
+    sizes = np.where(counts > 0, np.maximum(counts - length + 1, 1), 0)
     first = np.r_[0, np.cumsum(sizes)]
+    padded = np.append(hashes, np.zeros(length - 1, np.uint64))
+    shingles = grams(padded, length)[spread(words.first[:-1], sizes)]
+    for n in range(1, length):
+        short = np.flatnonzero(counts == n)
+        shingles[first[short]] = mix(grams(padded, n)[words.first[short]])
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        pairs[a:b].sort()
-    fresh = np.ones(len(pairs), bool)
-    fresh[1:] = pairs[1:] != pairs[:-1]
+        shingles[a:b].sort()
+    fresh = np.ones(len(shingles), bool)
+    fresh[1:] = shingles[1:] != shingles[:-1]
     fresh[first[:-1][sizes > 0]] = True
-    return pairs[fresh], np.r_[0, np.cumsum(fresh)][first]
+    return shingles[fresh], np.r_[0, np.cumsum(fresh)][first]
 
 
 def _lists(bounds: pa.Array, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, pa.array(np.ascontiguousarray(values).view(np.int64).reshape(-1)))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pieces(whole, "text"):
-            sets, first = shingle_sets(batch.column("text"))
+            sets, first = shingle_sets(batch.column("text"), length)
             sizes = np.diff(first)
             some = sizes > 0
             starts = first[:-1][some]
@@ -153,7 +156,7 @@ class _Region:
                 self.join(a, b)
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Links among rows (region, block, rest, id, text) that come sorted by these columns."""
     key, ids, sets = None, [], []
 
@@ -166,7 +169,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for whole in batches:
         for batch in pieces(whole, "text"):
-            flat, first = shingle_sets(batch.column("text"))
+            flat, first = shingle_sets(batch.column("text"), length)
             keys = zip(batch.column("region").to_pylist(), batch.column("block").to_pylist())
             for i, (now, one) in enumerate(zip(keys, batch.column("id").to_pylist())):
                 if now != key:
@@ -180,11 +183,11 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out
 
 
-def _search(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _search(members: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Links (u, v) inside every (region, block) of ``members`` (region, block, rest, id)."""
     return (members.join(texts, "id").select("region", "block", "rest", "id", "text")
             .repartition("region", "block").sortWithinPartitions("region", "block", "rest", "id")
-            .mapInArrow(_links, "u long, v long"))
+            .mapInArrow(partial(_links, length=length), "u long, v long"))
 
 
 def _outside_main(cut: DataFrame, groups: DataFrame) -> DataFrame:
@@ -214,17 +217,17 @@ def _outside_main(cut: DataFrame, groups: DataFrame) -> DataFrame:
         "rest", "id").distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs`` (id long, text).
 
-    ``component_id`` is the smallest id of the row's group and ``kept`` marks the row that has
+    Texts are compared by shingles of ``length`` words. ``component_id`` is the smallest id of the row's group and ``kept`` marks the row that has
     it. Documents without words are linked with nothing. Rows that share an id are one
     document each and must have the same text; rows without an id are never linked, have no
     group and are kept.
     """
     checkpoint_dir(docs.sparkSession)
-    signed = docs.mapInArrow(_signatures, "id long, size long, one long, two long, "
-                                          "regions array<long>, rests array<long>").checkpoint()
+    signed = docs.mapInArrow(partial(_signatures, length=length), "id long, size long, one long, two long, "
+                                                                  "regions array<long>, rests array<long>").checkpoint()
     same = ["size", "one", "two"]
     classes = (signed.where("size > 0 AND id IS NOT NULL").groupBy(*same)
                .agg(F.min("id").alias("rep")))
@@ -239,14 +242,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "region", F.pmod(F.xxhash64("id", "region"), blocks).alias("block"), "rest", "id",
         "tree", blocks.alias("blocks")).distinct().checkpoint()
     texts = docs.where("id IS NOT NULL")
-    links = _search(members.where((F.col("blocks") == 1) | (F.col("tree") < CUT_TREES)), texts).checkpoint()
+    links = _search(members.where((F.col("blocks") == 1) | (F.col("tree") < CUT_TREES)), texts, length).checkpoint()
     nodes = classes.select(F.col("rep").alias("node"))
     groups = connected_components(nodes, links)
 
     cut = members.where("blocks > 1")
     if not cut.isEmpty():
         groups = groups.checkpoint()
-        late = _search(_outside_main(cut, groups), texts).checkpoint()
+        late = _search(_outside_main(cut, groups), texts, length).checkpoint()
         known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
         groups = connected_components(nodes, known.unionByName(late))
 
@@ -258,16 +261,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The near-duplicate group of every row of ``documents``."""
+    """The near-duplicate group of every row of ``documents``, by two-word shingles."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).selectExpr("doc_id AS id", "text")
-    return near_duplicates(docs).withColumnRenamed("id", "doc_id")
+    return near_duplicates(docs, 2).withColumnRenamed("id", "doc_id")
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
+def distinct_documents(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     """One row of every near-duplicate group of ``docs``, with the columns of ``docs``.
 
     Rows that share ``doc_id`` must have the same text; one of them stays.
     """
-    dropped = (near_duplicates(docs.selectExpr("doc_id AS id", "text")).where("NOT kept")
+    dropped = (near_duplicates(docs.selectExpr("doc_id AS id", "text"), length).where("NOT kept")
                .select(F.col("id").alias("doc_id")).distinct())
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

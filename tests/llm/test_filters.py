@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 from strata.llm import decontaminate, near_duplicates, quality
 from tests.llm.samples import ODD, lowered, prose, spaced_words
 
@@ -46,13 +47,13 @@ def test_group_limits_keep_usual_texts_and_reject_outliers(spark):
     assert quality.passing_documents(docs.limit(0)).count() == 0
 
 
-def _shingles(text):
+def _shingles(text, length):
     words = spaced_words(lowered(text))
-    return frozenset(zip(words, words[1:])) if len(words) > 1 else frozenset(words)
+    return frozenset(tuple(words[i:i + length]) for i in range(max(len(words) - length + 1, min(len(words), 1))))
 
 
-def _groups(texts):
-    sets = [_shingles(t) for t in texts]
+def _groups(texts, length):
+    sets = [_shingles(t, length) for t in texts]
     group = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
@@ -72,16 +73,26 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     base, other = prose(5, 200), prose(6, 150)
     texts = [*ODD, base, base, base.upper(), *[_edited(base, i, i / 700) for i in range(60)],
              *[_edited(other, i, 0.04) for i in range(30)], *[prose(100 + i, 80) for i in range(20)]]
-    group, sizes = _groups(texts)
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(5)
-    for block in (near_duplicates.BLOCK, 7):
+    for block, length in ((near_duplicates.BLOCK, 2), (7, 2), (near_duplicates.BLOCK, 5), (7, 5)):
         monkeypatch.setattr(near_duplicates, "BLOCK", block)
-        got = {r.id: r for r in near_duplicates.near_duplicates(docs).collect()}
+        group, sizes = _groups(texts, length)
+        got = {r.id: r for r in near_duplicates.near_duplicates(docs, length).collect()}
         assert [got[i].component_id for i in range(len(texts))] == group
         assert [got[i].n_shingles for i in range(len(texts))] == sizes
         assert all(r.kept == (r.id == r.component_id) for r in got.values())
 
 
+def test_distinct_documents_compare_five_words(spark):
+    """Some texts are alike by pairs of words but not by five."""
+    base = prose(5, 200)
+    texts = [*ODD, "a b c", "a b c", "a b d", *[_edited(base, i, i / 700) for i in range(40)]]
+    group, by_pairs = _groups(texts, 5)[0], _groups(texts, 2)[0]
+    assert group != by_pairs
+    docs = _docs(spark, texts)
+    assert {r.doc_id for r in corpus_pipeline.distinct(spark, docs, "").collect()} == set(group)
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (None, None)], "id long, text string")
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
