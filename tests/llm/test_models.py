@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from strata.llm import attention, languages, toxicity
 from strata.llm.bytepairs import load_coder
@@ -57,6 +58,21 @@ def test_base_figures_and_gain_over_frequencies(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_all_training_texts_shape_the_model(spark, monkeypatch):
+    """The few texts that the weights start from hold one of two styles at most."""
+    monkeypatch.setattr(attention, "FIRST_TEXTS", 1)
+    coder, texts = load_coder(os.environ["TOKENIZER_DIR"]), [prose(i, 60, (NORTH, SOUTH)[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    model = attention.learn(docs, coder)
+    found = attention.subwords(pa.array(texts), coder)
+    counts = np.bincount(found.ids, minlength=len(model.outputs)) + 0.1
+    assert np.allclose(10.0 ** model.within, counts / np.bincount(model.outputs, counts)[model.outputs], rtol=1e-3)
+    monkeypatch.setattr(attention, "ROUNDS", 0)
+    unseen = attention.subwords(pa.array([prose(i, 60, (NORTH, SOUTH)[i % 2]) for i in range(900, 940)]), coder)
+    first = attention.learn(docs, coder)
+    assert model.log_chances(unseen.ids, unseen.text).sum() > first.log_chances(unseen.ids, unseen.text).sum()
+
+
 def test_attention_gradients_match_differences():
     draw = np.random.default_rng(0)
     ids, text = draw.integers(0, 40, 70), np.repeat([0, 1], [30, 40])
