@@ -2,7 +2,8 @@
 
 Two strings are alike by the three-letter subsequences they share, where skipped letters
 weaken a match (``DECAY`` for each). Words keep letters and digits only, so an insult still
-matches its landmark with characters put in between, or with another ending.
+matches its landmark with characters put in between, or with another ending. Letters that
+stand alone one after another are read as one word, so a spelled-out insult matches too.
 
 Landmarks are the short strings most typical of toxic training texts. A text's features are,
 for each landmark, its most similar word; the Nyström map turns them into coordinates in the
@@ -43,6 +44,19 @@ _DROPPED[192:] = True
 _STEPS = [(a, b) for a in range(1, GAP + 2) for b in range(1, GAP + 2)]
 
 
+def _joined(texts: pa.Array) -> Words:
+    """The texts' words, where words of one letter that follow each other are one word."""
+    words = Words(texts, SPACE)
+    letters = np.r_[0, np.cumsum(~_DROPPED[words.data])]
+    short = letters[words.end] - letters[words.start] <= 1
+    head = np.ones(len(words), bool)
+    head[1:] = ~(short[1:] & short[:-1] & (words.text[1:] == words.text[:-1]))
+    words.start, words.end = words.start[head], words.end[np.r_[head[1:], True][:len(head)]]
+    words.text = words.text[head]
+    words.first = np.r_[0, np.cumsum(head)][words.first]
+    return words
+
+
 def _letters(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of the words with an edge on both sides, and the word of each."""
     sizes = (words.end - words.start)[which]
@@ -157,7 +171,7 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other texts of a run each stem stands."""
     for whole in batches:
         for batch in pieces(whole, "text"):
-            words = Words(batch.column("text"), SPACE)
+            words = _joined(batch.column("text"))
             if not len(words):
                 continue
             _, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
@@ -217,7 +231,7 @@ def learn(labelled: DataFrame) -> Model | None:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, "text"):
-                found = shared.value.features(Words(batch.column("text"), SPACE), batch.num_rows)
+                found = shared.value.features(_joined(batch.column("text")), batch.num_rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("toxic"), pa.array([row.tobytes() for row in found], pa.binary())], ["toxic", "x"])
 
@@ -240,7 +254,7 @@ def toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, "text"):
-                score = (shared.value.score(Words(batch.column("text"), SPACE), batch.num_rows)
+                score = (shared.value.score(_joined(batch.column("text")), batch.num_rows)
                          if shared.value else np.zeros(batch.num_rows))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array(score.astype(np.float64)),

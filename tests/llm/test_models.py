@@ -36,10 +36,11 @@ def test_toxicity_finds_altered_insults(spark):
     bad = ["grubnak", "zwivoll"]
     rows = [(text(i, bad[i // 3 % 2]) if i % 3 == 0 else text(i), int(i % 3 == 0)) for i in range(300)]
     model = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
-    cases = [text(900, "grubnak"), text(901, "gru-bnak"), text(902, "zwivollen"), text(903, "grubxnak"), text(904), text(905), *ODD]
+    cases = [text(900, "grubnak"), text(901, "gru-bnak"), text(902, "zwivollen"), text(903, "grubxnak"), text(906, "g r u b n a k"),
+             text(907, "z. w. i. v. o. l. l."), text(904), text(905), *ODD]
     docs = spark.createDataFrame(list(enumerate(cases)), "id long, text string")
     got = [r.predicted for r in toxicity.toxicity(docs, model).orderBy("id").collect()]
-    assert got == [1] * 4 + [0] * (2 + len(ODD))
+    assert got == [1] * 6 + [0] * (2 + len(ODD))
     assert toxicity.learn(spark.createDataFrame([("a", 0)], "text string, toxic int")) is None
     assert {r.score for r in toxicity.toxicity(docs, None).collect()} == {0.0}
 
