@@ -9,8 +9,7 @@
   *current* product version.
 
 Numbering uses the distributed dense key operator, which also materialises the
-dimension, so its keys are fixed for every reader in the same run and its row count is
-known exactly when deciding whether to broadcast it into the fact join.
+dimension, so its keys are fixed for every reader in the same run.
 """
 
 from __future__ import annotations
@@ -117,19 +116,20 @@ def _fact_columns(extra: tuple[str, ...], keyed: bool) -> list:
     ]
 
 
-def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered,
+def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered | None,
                extra_product_columns: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines with the product key of the current version and the customer id.
 
     ``extra_product_columns`` carries further dimension columns (e.g. category) along
     the same product join for reports; product_key is unique, so this equals a second
-    join on product_key.
+    join on product_key. Without ``customers`` no line is repeated for its customer's rows.
     """
     p = products.df.select(F.col("product_key"), F.col("product_number").alias("_pn"),
                            *[F.col(f"`{c}`") for c in extra_product_columns])
-    c = customers.df.select(F.col("customer_id").alias("_cid"))
     j = left_join(sales, p, sales["sls_prd_key"] == p["_pn"])
-    j = left_join(j, c, j["sls_cust_id"] == c["_cid"])
+    if customers is not None:
+        c = customers.df.select(F.col("customer_id").alias("_cid"))
+        j = left_join(j, c, j["sls_cust_id"] == c["_cid"])
     return j.select(*_fact_columns(extra_product_columns, keyed=True))
 
 

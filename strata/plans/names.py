@@ -1,7 +1,7 @@
 """SQL names for the published tables: ``SELECT * FROM gold.fact_sales``.
 
-A name is a view that looks up the newest version in the table's pointer log whenever it is
-queried, so it is created once and follows every later refresh. The version is a partition
+A name is a view that looks up the table's current folders in the pointer log whenever it is
+queried, so it is created once and follows every later refresh. The folder is a partition
 column, which the look-up prunes before any row is read.
 """
 
@@ -27,7 +27,8 @@ def create_names(spark: SparkSession, root: str) -> list[str]:
             spark.sql(f"""
                 CREATE OR REPLACE VIEW {layer}.{table} AS
                 SELECT * EXCEPT (v) FROM parquet.`{table_root(root, layer, table)}`
-                WHERE v = (SELECT max_by(version, struct(sequence, published_at, version))
-                           FROM parquet.`{pointer_path(root, layer, table)}`)""")
+                WHERE array_contains((SELECT max_by(parts.version, struct(sequence, published_at, version))
+                                      FROM parquet.`{pointer_path(root)}`
+                                      WHERE layer = '{layer}' AND table_name = '{table}'), v)""")
             names.append(f"{layer}.{table}")
     return names

@@ -51,6 +51,19 @@ def load_log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_load_log"
 
 
+def log_row(batch_id: str, layer: str, table: str, count: int | None, started: dt.datetime, seconds: float,
+            error: BaseException | None = None, status: str = "ok") -> tuple:
+    """A row of the load log for one table."""
+    return (batch_id, layer, table, "failed" if error else status, None if error else count, started,
+            started + dt.timedelta(seconds=seconds), seconds,
+            error.getSqlState() if isinstance(error, PySparkException) else None,
+            f"{type(error).__name__}: {error}" if error else None)
+
+
+def append_log(spark: SparkSession, root: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, LOAD_LOG).coalesce(1).write.mode("append").parquet(load_log_path(root))
+
+
 class _Run:
     """Runs table loads one by one, isolating failures and collecting log rows."""
 
@@ -64,7 +77,7 @@ class _Run:
     def table(self, name: str, build: Callable[[], DataFrame]) -> None:
         started = dt.datetime.now()
         clock = time.monotonic()
-        status, count, sqlstate, error = "ok", None, None, None
+        status, count, error = "ok", None, None
         try:
             done = (published_in_batch(self.spark, self.root, self.layer, name, self.batch_id)
                     if self.resume else None)
@@ -74,12 +87,9 @@ class _Run:
                 count = write_version(build(), self.root, self.layer, name,
                                       self.batch_id).row_count
         except Exception as exc:  # one table's failure must not stop the others
-            status, count = "failed", None
-            sqlstate = exc.getSqlState() if isinstance(exc, PySparkException) else None
-            error = f"{type(exc).__name__}: {exc}"
-        ended = started + dt.timedelta(seconds=time.monotonic() - clock)
-        self.rows.append((self.batch_id, self.layer, name, status, count, started, ended,
-                          (ended - started).total_seconds(), sqlstate, error))
+            error = exc
+        self.rows.append(log_row(self.batch_id, self.layer, name, count, started, time.monotonic() - clock,
+                                 error, status))
 
     def tables(self, builders: dict[str, Callable[[], DataFrame]], workers: int = 6) -> None:
         """Load independent tables concurrently: each is its own Spark job, submitted
@@ -98,8 +108,7 @@ class _Run:
         total = sum(r[4] or 0 for r in self.rows)
         summary = (self.batch_id, self.layer, BATCH_ROW, status, total, self.t0, ended,
                    (ended - self.t0).total_seconds(), None, None)
-        self.spark.createDataFrame(self.rows + [summary], LOAD_LOG).coalesce(1) \
-            .write.mode("append").parquet(load_log_path(self.root))
+        append_log(self.spark, self.root, self.rows + [summary])
         return self.spark.createDataFrame(self.rows, LOAD_LOG)
 
 

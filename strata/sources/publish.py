@@ -1,33 +1,37 @@
-"""Full-refresh publishing that never exposes a half-written or lost table.
+"""Publishing that never exposes a half-written or lost table.
 
 ``df.write.mode('overwrite')`` deletes the old files before writing the new ones, so a
-failed load leaves no table at all. Instead every load writes a new version folder
+failed load leaves no table at all. Instead rows are first staged in a new folder
 
     <root>/<layer>/<table>/v=<version>/
 
-and only after that write has succeeded appends one row to the table's pointer log
+which nobody reads yet. Publishing appends one file to the warehouse's pointer log
 
-    <root>/<layer>/<table>/_pointer/   (Parquet: version, batch_id, row_count, published_at,
-                                         sequence)
+    <root>/_pointer/p=<version>/    (Parquet: layer, table_name, version, parts, batch_id,
+                                     row_count, published_at, sequence)
 
-Readers resolve the pointer with the highest sequence number and read that version, so they see either the
-previous complete table or the new complete one. A failed write appends no pointer and
-the previous version stays current. The pointer log is also the record a restarted
-batch uses to skip tables it already finished.
+with a row for each table that changes, so several tables change together or not at all.
+``parts`` names the folders whose rows make up the table: one after a full load, more where later
+loads only added rows. Readers take the row with the highest sequence number of their table. The log
+is also the record by which a restarted batch skips the tables it already finished.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-POINTER_SCHEMA = ("version string, batch_id string, row_count bigint, published_at timestamp_ntz, "
-                  "sequence bigint")
+from strata.sources import files
+
+POINTER_SCHEMA = ("layer string, table_name string, version string, "
+                  "parts array<struct<version: string, row_count: bigint>>, batch_id string, "
+                  "row_count bigint, published_at timestamp_ntz, sequence bigint")
 
 
 def utc_now() -> dt.datetime:
@@ -44,78 +48,133 @@ def table_root(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 
 
-@dataclass
+def pointer_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_pointer"
+
+
+@dataclass(frozen=True)
 class Published:
+    """The content of a table: its folders with their row counts."""
+
+    layer: str
+    table: str
     version: str
-    path: str
-    row_count: int
+    parts: tuple[tuple[str, int], ...]
+    batch_id: str | None = None
 
+    @property
+    def row_count(self) -> int:
+        return sum(rows for _, rows in self.parts)
 
-def pointer_path(root: str, layer: str, table: str) -> str:
-    return f"{table_root(root, layer, table)}/_pointer"
 
+#: Folders that this process has written and is done with: published, refused or failed.
+_own_folders: set[str] = set()
 
-def write_version(df: DataFrame, root: str, layer: str, table: str, batch_id: str,
-                  partition_by: list[str] | None = None) -> Published:
-    """Write ``df`` as a new version and make it current. Raises if the write fails,
-    in which case the previous version stays current."""
-    spark = df.sparkSession
+
+def stage(df: DataFrame, root: str, layer: str, table: str,
+          kept: Sequence[tuple[str, int]] = ()) -> Published:
+    """Write ``df`` to a new folder without showing it to readers. The table will consist of
+    the parts ``kept`` and this one."""
     version = new_version()
     path = f"{table_root(root, layer, table)}/v={version}"
     obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    rows = int(obs.get["rows"])
-    log = pointers(spark, root, layer, table)
+    try:
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    except Exception:
+        _own_folders.add(path)
+        raise
+    return Published(layer, table, version, (*kept, (version, int(obs.get["rows"]))))
+
+
+def forget(root: str, staged: Sequence[Published]) -> None:
+    """Give up staged contents; the next clean-up may remove them."""
+    _own_folders.update(f"{table_root(root, s.layer, s.table)}/v={s.version}" for s in staged)
+
+
+def publish(spark: SparkSession, root: str, staged: Sequence[Published], batch_id: str) -> None:
+    """Make all of ``staged`` current at once, by one file in the pointer log."""
+    log = pointers(spark, root)
     latest = log.agg(F.max("sequence")).first()[0] if log is not None else None
-    pointer = spark.createDataFrame(
-        [(version, batch_id, rows, utc_now(), (latest or 0) + 1)], POINTER_SCHEMA)
-    pointer.coalesce(1).write.mode("append").parquet(pointer_path(root, layer, table))
-    return Published(version, path, rows)
+    rows = [(s.layer, s.table, s.version, list(s.parts), batch_id, s.row_count, utc_now(), (latest or 0) + 1)
+            for s in staged]
+    # A folder of its own keeps loads that publish at the same time apart.
+    spark.createDataFrame(rows, POINTER_SCHEMA).coalesce(1).write.parquet(f"{pointer_path(root)}/p={new_version()}")
+    forget(root, staged)
 
 
-def pointers(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame | None:
-    """The pointer log of one table, or None if it was never published."""
-    try:
-        return spark.read.schema(POINTER_SCHEMA).parquet(pointer_path(root, layer, table))
-    except Exception as exc:  # an unpublished table has no pointer folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def write_version(df: DataFrame, root: str, layer: str, table: str, batch_id: str) -> Published:
+    """Write ``df`` as the table's new content and make it current. Raises if the write fails,
+    in which case the previous content stays current."""
+    staged = stage(df, root, layer, table)
+    publish(df.sparkSession, root, [staged], batch_id)
+    return staged
 
 
-def current(spark: SparkSession, root: str, layer: str, table: str) -> Published | None:
-    """The version readers see now."""
-    log = pointers(spark, root, layer, table)
-    if log is None:
-        return None
-    row = log.orderBy(*[F.col(c).desc() for c in ("sequence", "published_at", "version")]).first()
-    if row is None:
+def pointers(spark: SparkSession, root: str) -> DataFrame | None:
+    """The pointer log of a warehouse, or None if nothing was ever published."""
+    if not files.exists(spark, pointer_path(root)):
         return None
-    return Published(row["version"], f"{table_root(root, layer, table)}/v={row['version']}",
-                     row["row_count"])
+    return spark.read.schema(POINTER_SCHEMA).parquet(pointer_path(root))
+
+
+def current_versions(spark: SparkSession, root: str, upto: int | None = None) -> dict[tuple[str, str], Published]:
+    """What readers see now, by layer and table; with ``upto`` what they saw at that sequence number."""
+    log = pointers(spark, root)
+    if log is None:
+        return {}
+    if upto is not None:
+        log = log.where(F.col("sequence") <= upto)
+    order = F.struct("sequence", "published_at", "version")
+    newest = log.groupBy("layer", "table_name").agg(
+        F.max_by(F.struct("version", "parts", "batch_id"), order).alias("at"))
+    return {(r["layer"], r["table_name"]): Published(
+        r["layer"], r["table_name"], r["at"]["version"], tuple(map(tuple, r["at"]["parts"])), r["at"]["batch_id"])
+        for r in newest.collect()}
+
+
+def current(spark: SparkSession, root: str, layer: str, table: str) -> Published | None:
+    """The content of one table that readers see now."""
+    return current_versions(spark, root).get((layer, table))
 
 
 def published_in_batch(spark: SparkSession, root: str, layer: str, table: str,
                        batch_id: str) -> Published | None:
-    """The version of ``table`` that batch ``batch_id`` published, if it finished it
-    and it is still current."""
+    """The content of ``table`` if batch ``batch_id`` published it and it is still current."""
     cur = current(spark, root, layer, table)
-    log = pointers(spark, root, layer, table)
-    if cur is None or log is None:
-        return None
-    hit = log.where((F.col("version") == cur.version) & (F.col("batch_id") == batch_id)).first()
-    return cur if hit is not None else None
+    return cur if cur is not None and cur.batch_id == batch_id else None
+
+
+def read_parts(spark: SparkSession, root: str, content: Published, with_part: bool = False) -> DataFrame:
+    """The rows of a table's content; ``with_part`` adds the folder of each row as ``v``."""
+    folder = table_root(root, content.layer, content.table)
+    reader = spark.read.option("basePath", folder) if with_part else spark.read
+    return reader.parquet(*[f"{folder}/v={version}" for version, _ in content.parts])
 
 
 def read_current(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
-    """Read the current version of a published table."""
+    """Read the current content of a published table."""
     cur = current(spark, root, layer, table)
     if cur is None:
         raise FileNotFoundError(f"{layer}.{table} has never been published under {root}")
-    return spark.read.parquet(cur.path)
+    return read_parts(spark, root, cur)
+
+
+def remove_superseded(spark: SparkSession, root: str) -> list[tuple[str, str, int, int, int]]:
+    """Remove table contents that readers no longer see, and what failed or refused loads left.
+
+    Only folders that this process wrote are removed; others stay and are counted. Run it while no
+    query still reads an older content. Returns per table: layer, table, contents left, rows
+    readers see, bytes freed.
+    """
+    out = []
+    for (layer, table), seen in sorted(current_versions(spark, root).items()):
+        folder = table_root(root, layer, table)
+        used = {f"v={version}" for version, _ in seen.parts}
+        stale = [name for name in files.names(spark, folder) if name.startswith("v=") and name not in used]
+        own = [name for name in stale if f"{folder}/{name}" in _own_folders]
+        freed = sum(files.remove(spark, f"{folder}/{name}") for name in own)
+        out.append((layer, table, 1 + len(stale) - len(own), seen.row_count, freed))
+    return out
 
 
 # --- Bucketed tables: merges that rewrite only what they touch -------------------------
