@@ -57,3 +57,25 @@ def versions_valid_on(left: DataFrame, versions: DataFrame, left_key: str, left_
     out = left.join(picked, (left[left_key] == picked["_k"]) & (left[left_date] == picked["_d"]),
                     "left")
     return out.drop("_k", "_d")
+
+
+def latest_version(left: DataFrame, versions: DataFrame, left_key: str, left_date: str, version_key: str,
+                   start: str, order: Sequence[Column], name: str = "version") -> DataFrame:
+    """Attach to each left row, as the struct ``name``, the version of its key that started last before
+    or on its date; NULL if there is none. End dates play no part.
+
+    Among versions that start together the first in ``order`` counts. Rows and versions are sorted
+    together by date and the last version is carried forward, so no row meets every version of
+    its key. All rows of a key are sorted in one task: aggregate them by day first where a key may be hot.
+    """
+    first = dedupe_latest(versions.where(F.col(version_key).isNotNull() & F.col(start).isNotNull()),
+                          [version_key, start], order)
+    carried = F.struct(*[F.col(c) for c in versions.columns])
+    both = (left.select(F.col(left_key).alias("_k"), F.col(left_date).alias("_d"), F.lit(1).alias("_is_row"),
+                        F.struct(*[F.col(f"`{c}`") for c in left.columns]).alias("_row"), F.lit(None).alias(name))
+            .unionByName(first.select(F.col(version_key).alias("_k"), F.col(start).alias("_d"),
+                                      F.lit(0).alias("_is_row"), F.lit(None).alias("_row"), carried.alias(name))))
+    so_far = Window.partitionBy("_k").orderBy(F.col("_d").asc_nulls_first(), "_is_row").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (both.withColumn(name, F.last(name, ignorenulls=True).over(so_far)).where("_is_row = 1")
+            .select("_row.*", name))

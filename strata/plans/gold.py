@@ -148,3 +148,23 @@ def fact_lines(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFra
     j = left_join(sales, p, sales["sls_prd_key"] == p["_pn"])
     j = left_join(j, c, j["sls_cust_id"] == c["_cid"])
     return j.select(*_fact_columns(extra_product_columns, keyed=False))
+
+
+def repeats(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """How many of ``rows`` hold each value of ``key``, as ``name``: what a join on it multiplies by."""
+    return rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"{name}_of")).agg(F.count(F.lit(1)).alias(name))
+
+
+def weighted_lines(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """Sales lines with the numbers of their product's and customer's dimension rows, at least 1 each.
+
+    The fact holds a line as often as ``per_product * per_customer`` says. Sums and counts over the
+    fact follow from these numbers without writing the repeated lines.
+    """
+    p = repeats(product_rows, "product_number", "per_product")
+    c = repeats(customer_rows, "customer_id", "per_customer")
+    j = left_join(sales, p, sales["sls_prd_key"] == p["per_product_of"])
+    j = left_join(j, c, j["sls_cust_id"] == c["per_customer_of"])
+    one = F.lit(1).cast("long")
+    return j.select(*sales.columns, F.coalesce("per_product", one).alias("per_product"),
+                    F.coalesce("per_customer", one).alias("per_customer"))

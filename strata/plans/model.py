@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.keys import Numbered
 from strata.plans import gold, silver
@@ -98,3 +99,12 @@ class Warehouse:
         """Fact rows without product_key, for reports that never read the keys."""
         return gold.fact_lines(self.sales, self.dim_product_rows, self.dim_customer_rows,
                                extra_product_columns)
+
+    def weighted_fact(self) -> DataFrame:
+        """The fact's columns that need no product, each line once, with ``copies``, how often the
+        fact holds it."""
+        lines = gold.weighted_lines(self.sales, self.dim_product_rows, self.dim_customer_rows)
+        return lines.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_cust_id").alias("customer_id"),
+                            F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"),
+                            F.col("sls_quantity").alias("sales_quantity"),
+                            (F.col("per_product") * F.col("per_customer")).alias("copies"))

@@ -1,8 +1,7 @@
 """Sales reports over the star schema and the silver sales lines.
 
 Every report is a declarative DataFrame plan: grouped aggregations (partial aggregation
-map-side), equi-joins against the materialised dimensions (broadcast when their proven
-row count allows), and windows partitioned by the report's own grouping. Each job
+map-side), equi-joins against the dimensions, and windows partitioned by the report's own grouping. Each job
 takes ``(spark, source_dir)``; ``*_SQL`` constants state the same result in SQL over the
 raw tables, using the silver and gold tables as common table expressions.
 """
@@ -30,6 +29,11 @@ def _sum0(c: str) -> F.Column:
     return F.coalesce(F.sum(F.col(c)), F.lit(0)).cast("bigint")
 
 
+def _weighted(c: str) -> F.Column:
+    """The sum over the fact, from lines that stand for ``copies`` of its rows each."""
+    return F.sum(F.col(c) * F.col("copies")).cast("bigint")
+
+
 def fact_with_customers(w: Warehouse, *product_columns: str) -> DataFrame:
     """Fact lines joined again with every customer-dimension row of their customer id
     (country, gender, birthdate, names), as a report query over the two gold tables
@@ -43,12 +47,12 @@ def fact_with_customers(w: Warehouse, *product_columns: str) -> DataFrame:
 # --- Calendar and category reports ---------------------------------------------------
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = Warehouse(spark, source_dir).fact_lines().where(F.col("order_date").isNotNull())
+    fact = Warehouse(spark, source_dir).weighted_fact().where(F.col("order_date").isNotNull())
     return (fact.groupBy(month_start("order_date").alias("month"))
-                .agg(_sum("sales_amount").alias("revenue"), _sum("sales_quantity").alias("units"),
+                .agg(_weighted("sales_amount").alias("revenue"), _weighted("sales_quantity").alias("units"),
                      F.countDistinct("order_number").alias("orders"),
                      F.countDistinct("customer_id").alias("customers"),
-                     F.count(F.lit(1)).alias("lines")))
+                     F.sum("copies").alias("lines")))
 
 
 def category_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,18 +73,18 @@ def country_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lifetime(fact: DataFrame) -> DataFrame:
-    """Per customer id of the fact: first and last order, orders, units, revenue."""
+    """Per customer id of the weighted fact: first and last order, orders, units, revenue."""
     agg = (fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                .agg(F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
                     F.countDistinct("order_number").alias("orders"),
-                    _sum("sales_quantity").alias("units"), _sum("sales_amount").alias("revenue")))
+                    _weighted("sales_quantity").alias("units"), _weighted("sales_amount").alias("revenue")))
     return agg.withColumn(
         "avg_order_value",
         F.when(F.col("orders") > 0, F.col("revenue").cast("double") / F.col("orders")))
 
 
 def customer_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifetime(Warehouse(spark, source_dir).fact_lines())
+    return lifetime(Warehouse(spark, source_dir).weighted_fact())
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
@@ -96,9 +100,9 @@ def top_products_per_category(spark: SparkSession, source_dir: str, top: int = 1
 
 def top_customers(spark: SparkSession, source_dir: str, top: int = 100) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    fact = w.fact_lines().where(F.col("customer_id").isNotNull())
+    fact = w.weighted_fact().where(F.col("customer_id").isNotNull())
     per_customer = (fact.groupBy("customer_id")
-                        .agg(_sum0("sales_amount").alias("revenue"),
+                        .agg(F.coalesce(_weighted("sales_amount"), F.lit(0).cast("bigint")).alias("revenue"),
                              F.countDistinct("order_number").alias("orders")))
     ranked = per_customer.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("revenue").desc())).cast("int"))
@@ -291,8 +295,8 @@ def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     fact = w.fact_lines("category")
-    life = lifetime(fact).select(F.col("customer_id").alias("_lc"), "first_order", "last_order",
-                                 "orders", "revenue")
+    life = lifetime(fact.withColumn("copies", F.lit(1))).select(
+        F.col("customer_id").alias("_lc"), "first_order", "last_order", "orders", "revenue")
     by_cat = (fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
                          & F.col("category").isNotNull())
                   .groupBy("customer_id", "category").agg(_sum("sales_amount").alias("rev")))
