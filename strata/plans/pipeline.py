@@ -18,6 +18,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from strata.plans import gold, silver
 from strata.schemas import BRONZE, LOAD_LOG
 from strata.session import scratch_path
 from strata.sources import extract
-from strata.sources.csv_files import read_csv_table
+from strata.sources.csv_files import malformed_records, read_csv_table
 from strata.sources.publish import published_in_batch, read_current, write_version
 from strata.sources.tables import read_table
 
@@ -114,51 +115,57 @@ class _Run:
 
 # --- Bronze ---------------------------------------------------------------------------
 
-def bronze_sources(spark: SparkSession, source_dir: str) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of the six bronze tables from the raw sources in ``source_dir``:
-    customers parsed from CSV extract records, the others copied unchanged."""
-    def customers() -> DataFrame:
-        return extract.accepted_customer_rows(read_table(spark, source_dir, "extract_lines"))
+QUARANTINE = "quarantine"
 
-    out: dict[str, Callable[[], DataFrame]] = {"crm_cust_info": customers}
-    for table in BRONZE:
-        if table != "crm_cust_info":
-            out[table] = (lambda t=table: read_table(spark, source_dir, t))
-    return out
 
+def _load_extracts(spark: SparkSession, source_dir: str, root: str, batch_id: str, resume: bool,
+                   others: Sequence[str]) -> DataFrame:
+    """Load the customer table from extract records, and ``others`` unchanged. Records of rejected
+    files go to quarantine. The records are parsed once, for both."""
+    @cache
+    def records() -> DataFrame:
+        path = scratch_path(spark, "records")
+        extract.parse_customer_records(read_table(spark, source_dir, "extract_lines")).write.parquet(path)
+        return spark.read.parquet(path)
 
-def load_bronze(spark: SparkSession, source_dir: str, root: str, batch_id: str | None = None,
-                resume: bool = False) -> DataFrame:
-    """Reload all six bronze tables; rejected customer files go to quarantine."""
-    batch_id = batch_id or new_batch_id()
     run = _Run(spark, root, batch_id, "bronze", resume)
-    run.tables(bronze_sources(spark, source_dir))
-    lines = read_table(spark, source_dir, "extract_lines")
-    quarantine = _Run(spark, root, batch_id, "quarantine", resume)
-    quarantine.table("crm_cust_info", lambda: extract.rejected_files(lines))
+    run.tables({"crm_cust_info": lambda: extract.accepted_customer_rows(records())} |
+               {t: (lambda t=t: read_table(spark, source_dir, t)) for t in others})
+    quarantine = _Run(spark, root, batch_id, QUARANTINE, resume)
+    quarantine.table("crm_cust_info", lambda: extract.rejected_files(records()))
     quarantine.finish()
     return run.finish()
 
 
-def load_bronze_csv(spark: SparkSession, csv_dir: str, root: str, batch_id: str | None = None,
-                    resume: bool = False) -> DataFrame:
-    """Reload all six bronze tables from CSV files ``<csv_dir>/<table>.csv``. A table with a
-    malformed file keeps its previous content."""
-    run = _Run(spark, root, batch_id or new_batch_id(), "bronze", resume)
-    run.tables({t: (lambda t=t: read_csv_table(spark, csv_dir, t)) for t in BRONZE})
-    return run.finish()
+def load_bronze(spark: SparkSession, source_dir: str, root: str, batch_id: str | None = None,
+                resume: bool = False) -> DataFrame:
+    """Reload all six bronze tables; rejected customer files go to quarantine."""
+    return _load_extracts(spark, source_dir, root, batch_id or new_batch_id(), resume,
+                          [t for t in BRONZE if t != "crm_cust_info"])
 
 
 def load_customer_extract(spark: SparkSession, source_dir: str, root: str,
                           batch_id: str | None = None) -> DataFrame:
     """Load only the bronze customer table from the CSV extract records."""
-    batch_id = batch_id or new_batch_id()
-    run = _Run(spark, root, batch_id, "bronze", False)
-    run.table("crm_cust_info", bronze_sources(spark, source_dir)["crm_cust_info"])
-    lines = read_table(spark, source_dir, "extract_lines")
-    quarantine = _Run(spark, root, batch_id, "quarantine", False)
-    quarantine.table("crm_cust_info", lambda: extract.rejected_files(lines))
-    quarantine.finish()
+    return _load_extracts(spark, source_dir, root, batch_id or new_batch_id(), False, [])
+
+
+def load_bronze_csv(spark: SparkSession, csv_dir: str, root: str, batch_id: str | None = None,
+                    resume: bool = False, multiline: bool = True) -> DataFrame:
+    """Reload all six bronze tables from CSV files ``<csv_dir>/<table>.csv``.
+
+    A table with a malformed record keeps its previous content, and its malformed records are listed
+    in the quarantine table ``csv_records``. Without ``multiline`` large files are read by several tasks,
+    but texts may not hold line breaks.
+    """
+    run = _Run(spark, root, batch_id or new_batch_id(), "bronze", resume)
+    run.tables({t: (lambda t=t: read_csv_table(spark, csv_dir, t, multiline)) for t in BRONZE})
+    failed = [row[2] for row in run.rows if row[3] == "failed"]
+    if failed:
+        quarantine = _Run(spark, root, run.batch_id, QUARANTINE, resume)
+        quarantine.table("csv_records", lambda: reduce(
+            DataFrame.unionByName, [malformed_records(spark, csv_dir, t, multiline) for t in failed]))
+        quarantine.finish()
     return run.finish()
 
 
@@ -221,15 +228,16 @@ def publish_gold(spark: SparkSession, root: str, batch_id: str | None = None,
 
 def refresh(spark: SparkSession, source_dir: str, root: str, strict: bool = False,
             as_of: dt.datetime | None = None, batch_id: str | None = None,
-            resume: bool = False, layers: Sequence[str] = LAYERS, from_csv: bool = False) -> DataFrame:
+            resume: bool = False, layers: Sequence[str] = LAYERS, from_csv: bool = False,
+            multiline: bool = True) -> DataFrame:
     """Load bronze, rebuild silver, publish gold - one batch id - and return the load
     log rows of this run (one per table). With ``from_csv`` the folder ``source_dir`` holds
-    one CSV file or folder per table."""
+    one CSV file or folder per table, whose texts may hold line breaks if ``multiline``."""
     batch_id = batch_id or new_batch_id()
     logs = []
     if "bronze" in layers:
-        load = load_bronze_csv if from_csv else load_bronze
-        logs.append(load(spark, source_dir, root, batch_id, resume))
+        logs.append(load_bronze_csv(spark, source_dir, root, batch_id, resume, multiline) if from_csv
+                    else load_bronze(spark, source_dir, root, batch_id, resume))
     if "silver" in layers:
         logs.append(load_silver(spark, root, batch_id, strict, as_of, resume=resume))
     if "gold" in layers:

@@ -60,9 +60,9 @@ def _of_files(parsed: DataFrame, bad: bool) -> DataFrame:
                        "left_semi" if bad else "left_anti")
 
 
-def accepted_customer_rows(lines: DataFrame) -> DataFrame:
-    """Typed customer rows of every file whose records are all well formed."""
-    return _typed(_of_files(parse_customer_records(lines), bad=False))
+def accepted_customer_rows(parsed: DataFrame) -> DataFrame:
+    """Typed customer rows of every file whose parsed records are all well formed."""
+    return _typed(_of_files(parsed, bad=False))
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def rejected_records(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "reason", "line"))
 
 
-def rejected_files(lines: DataFrame) -> DataFrame:
-    """Records of rejected files (all of them, good and bad), for quarantine."""
-    return (_of_files(parse_customer_records(lines), bad=True)
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """Parsed records of rejected files (all of them, good and bad), for quarantine."""
+    return (_of_files(parsed, bad=True)
             .select("file_name", "line_no", "reason", "line"))

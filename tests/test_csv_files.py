@@ -8,7 +8,7 @@ import os
 import pytest
 
 from strata.plans import pipeline
-from strata.sources.csv_files import control_totals, read_csv_table
+from strata.sources.csv_files import control_totals, malformed_records, read_csv_table
 from strata.sources.publish import read_current
 
 # Made-up rows for the tests.
@@ -48,6 +48,21 @@ def test_malformed_file_keeps_the_previous_table(spark, tmp_path, record):
     log = {r["table_name"]: r["status"] for r in pipeline.load_bronze_csv(spark, folder, root).collect()}
     assert log.pop("erp_loc_a101") == "failed" and set(log.values()) == {"ok"}
     assert [r["cid"] for r in read_current(spark, root, "bronze", "erp_loc_a101").collect()] == ["K-1"]
+    bad = [tuple(r) for r in read_current(spark, root, "quarantine", "csv_records").collect()]
+    reason = {"one": "too_few_fields", "a,b,c": "too_many_fields"}.get(record)
+    assert bad == ([("erp_loc_a101", "erp_loc_a101.csv", reason, record)] if reason else [])
+
+
+def test_other_names_and_windows_line_ends(spark, tmp_path):
+    lines = ["Number,Key,First,Last,Status,Sex,Made", '1,K1," a ""b"",\nc",,"",F,2024-01-31', ",,,,,,"]
+    bad = ['x,"K,1",,,,,', "2,K,,,,,2024-02-30", "3,K,,,,2024-01-31", '4,"broken\nline",,,,,2024-13-01']
+    folder = write(tmp_path, {"crm_cust_info": "\r\n".join(lines) + "\r\n"})
+    assert [tuple(r) for r in read_csv_table(spark, folder, "crm_cust_info").collect()] == [
+        (1, "K1", ' a "b",\nc', None, "", "F", dt.date(2024, 1, 31)), (None,) * 7]
+    assert malformed_records(spark, folder, "crm_cust_info").count() == 0
+    write(tmp_path, {"crm_cust_info": "\r\n".join(lines + bad) + "\r\n"})
+    assert [(r["reason"], r["record"]) for r in malformed_records(spark, folder, "crm_cust_info").collect()] == list(
+        zip(["bad_integer", "bad_date", "too_few_fields", "bad_date"], bad))
 
 
 def test_refresh_from_csv_reaches_the_fact(spark, tmp_path):

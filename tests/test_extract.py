@@ -31,7 +31,7 @@ def _lines(spark):
 
 
 def test_accepted_rows_are_typed_and_unquoted(spark):
-    got = {r["line_no"]: r for r in extract.accepted_customer_rows(_lines(spark)).collect()}
+    got = {r["line_no"]: r for r in extract.accepted_customer_rows(extract.parse_customer_records(_lines(spark))).collect()}
     assert sorted(got) == [2, 3, 4, 5]
     assert got[2]["cst_id"] == 1 and got[2]["cst_create_date"] == dt.date(2020, 1, 31)
     assert got[3]["cst_firstname"] == "Smith, Jr" and got[3]["cst_lastname"] == "O\"Neil"
@@ -48,7 +48,7 @@ def test_rejects_name_the_first_failing_reason(spark):
 
 def test_rejected_file_is_quarantined_whole(spark):
     got = sorted((r["file_name"], r["line_no"]) for r in
-                 extract.rejected_files(_lines(spark)).collect())
+                 extract.rejected_files(extract.parse_customer_records(_lines(spark))).collect())
     assert got == [("b.csv", n) for n in range(2, 7)]
 
 
@@ -58,7 +58,7 @@ def test_quotes_inside_fields_lose_no_text(spark):
     lines = [("q.csv", 2, '1,ab"c,d"e,"abc"def,,,,2020-01-01'), ("q.csv", 3, f'2,"{long}",,,,,'),
              ("r.csv", 2, '3,CR3,"abc,Lee,S,F,2020-01-01'), ("s.csv", 2, '4,CR4,,,,,"2020-01-01')]
     df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
-    got = {r["line_no"]: r for r in extract.accepted_customer_rows(df).collect()}
+    got = {r["line_no"]: r for r in extract.accepted_customer_rows(extract.parse_customer_records(df)).collect()}
     assert sorted(got) == [2, 3]
     assert (got[2]["cst_key"], got[2]["cst_firstname"]) == ('ab"c,d"e', '"abc"def')
     assert got[3]["cst_key"] == long.replace('""', '"')
