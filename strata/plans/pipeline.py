@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache, reduce
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import Numbered
@@ -252,19 +252,33 @@ def read_load_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOAD_LOG).parquet(load_log_path(root))
 
 
+def load_attempts(log: DataFrame) -> DataFrame:
+    """The table loads of a log, each once, with ``attempt``: 1 until a run stopped, 2 after it was
+    resumed under the same batch id, and so on. A run resumes where a table comes up again. Loads
+    without a batch id count as first attempts."""
+    loads = log.where(F.col("table_name") != BATCH_ROW).distinct()
+    by_table = Window.partitionBy("batch_id", "layer", "table_name").orderBy("started_at", "status")
+    so_far = Window.partitionBy("batch_id").orderBy("started_at", "layer", "table_name", "_time")
+    return (loads.withColumn("_time", F.row_number().over(by_table))
+            .withColumn("attempt", F.when(F.col("batch_id").isNull(), 1).otherwise(F.max("_time").over(so_far)))
+            .drop("_time"))
+
+
 def load_log_summary(log: DataFrame) -> DataFrame:
-    """Per layer and table: runs, failures, average and worst duration, and the row
-    count of the latest successful run."""
-    tables = log.where(F.col("table_name") != BATCH_ROW)
-    return (tables.groupBy("layer", "table_name")
-                  .agg(F.count(F.lit(1)).alias("runs"),
-                       F.count_if(F.col("status") == "failed").alias("failures"),
-                       F.avg("duration_s").alias("avg_duration_s"),
-                       F.max("duration_s").alias("max_duration_s"),
-                       F.max_by(F.col("row_count"),
-                                F.when(F.col("status") != "failed", F.col("ended_at")))
-                        .alias("last_row_count"),
-                       F.max("ended_at").alias("last_run_at")))
+    """Per layer and table: loads and failures, loads that a resumed run made or reused, average and
+    worst duration, rows after the latest good load, and when that began.
+
+    A load that a resumed run found finished is no load of its own, and has no duration.
+    """
+    status = F.col("status")
+    loaded, good = status != "reused", status == "ok"
+    return (load_attempts(log).groupBy("layer", "table_name")
+            .agg(F.count_if(loaded).alias("runs"), F.count_if(status == "failed").alias("failures"),
+                 F.count_if(loaded & (F.col("attempt") > 1)).alias("resumed"), F.count_if(~loaded).alias("reused"),
+                 F.avg(F.when(loaded, F.col("duration_s"))).alias("avg_duration_s"),
+                 F.max(F.when(loaded, F.col("duration_s"))).alias("max_duration_s"),
+                 F.max_by("row_count", F.when(good, F.col("started_at"))).alias("last_row_count"),
+                 F.max(F.when(good, F.col("started_at"))).alias("last_good_start")))
 
 
 # --- Jobs over a folder of raw tables, publishing under the shared checkpoint folder ----
@@ -313,8 +327,18 @@ def warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load-log summary after two refreshes (lenient, then strict with its sales failure)."""
-    root = scratch_path(spark, "warehouse")
-    refresh(spark, source_dir, root, strict=False)
-    refresh(spark, source_dir, root, strict=True)
-    return load_log_summary(read_load_log(spark, root))
+    """Summary of the load-log history in ``load_log``."""
+    return load_log_summary(read_table(spark, source_dir, "load_log"))
+
+
+LOAD_LOG_REPORT_SQL = """
+WITH loads AS (SELECT DISTINCT * FROM load_log WHERE table_name <> '(batch)'),
+     timed AS (SELECT *, row_number() OVER (PARTITION BY batch_id, layer, table_name ORDER BY started_at NULLS FIRST, status NULLS FIRST) AS nth FROM loads),
+     attempts AS (SELECT *, CASE WHEN batch_id IS NULL THEN 1 ELSE max(nth) OVER (
+                PARTITION BY batch_id ORDER BY started_at NULLS FIRST, layer NULLS FIRST, table_name NULLS FIRST, nth) END AS attempt
+              FROM timed)
+SELECT layer, table_name, count(*) FILTER (status <> 'reused') AS runs, count(*) FILTER (status = 'failed') AS failures,
+       count(*) FILTER (status <> 'reused' AND attempt > 1) AS resumed, count(*) FILTER (status = 'reused') AS reused,
+       avg(duration_s) FILTER (status <> 'reused') AS avg_duration_s, max(duration_s) FILTER (status <> 'reused') AS max_duration_s,
+       arg_max(row_count, started_at) FILTER (status = 'ok') AS last_row_count, max(started_at) FILTER (status = 'ok') AS last_good_start
+FROM attempts GROUP BY ALL"""

@@ -71,11 +71,11 @@ def malformed_records(spark: SparkSession, folder: str, name: str, multiline: bo
 
     reason = (F.when(F.size(raw) < len(fields), "too_few_fields").when(F.size(raw) > len(fields), "too_many_fields")
               .when(lost((IntegerType, LongType)), "bad_integer").when(lost((DateType,)), "bad_date"))
-    # Spark does not read the text of malformed records without any other column.
-    record = F.coalesce("_record", F.col(fields[0].name).cast("string"))
-    return (rows.where(F.col("_record").isNotNull())
+    # A malformed value shows only in columns that are read, so all are, whatever the caller selects.
+    all_read = F.length(F.concat_ws("", *[F.col(f.name).cast("string") for f in fields])) >= 0
+    return (rows.where(F.col("_record").isNotNull() & all_read)
             .select(F.lit(name).alias("table_name"), F.col("_metadata.file_name").alias("file_name"),
-                    reason.alias("reason"), record.alias("record")))
+                    reason.alias("reason"), F.col("_record").alias("record")))
 
 
 def control_totals(df: DataFrame, table: str) -> DataFrame:

@@ -188,9 +188,26 @@ def remove_superseded(spark: SparkSession, root: str) -> list[tuple[str, str, in
 # and then appends one file to the pointer log that names the new version of each of these
 # buckets. Old folders stay untouched, so a failure at any moment leaves the table as it was
 # before the merge or as it is after it.
+#
+# The number of buckets belongs to the table: it is set when the table is made and stored with
+# every pointer. ``split_buckets`` changes it, by writing all rows anew.
 
 BUCKET = "_bucket"
-BUCKET_POINTER_SCHEMA = "bucket int, merge bigint, version string"
+#: ``buckets`` is the table's number of buckets and ``since`` the merge from which it holds.
+BUCKET_POINTER_SCHEMA = "bucket int, merge bigint, version string, buckets int, since bigint"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The current buckets of a table: (number of the merge, version) by bucket."""
+
+    versions: dict[int, tuple[int, str]]
+    buckets: int = 0
+    since: int = 0
+
+    @property
+    def next_merge(self) -> int:
+        return 1 + max((merged for merged, _ in self.versions.values()), default=0)
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -202,17 +219,17 @@ def _buckets_path(root: str, layer: str, table: str) -> str:
     return f"{table_root(root, layer, table)}/buckets"
 
 
-def _bucket_versions(spark: SparkSession, root: str, layer: str, table: str) -> dict[int, tuple[int, str]]:
-    """(number of the merge, version) of every bucket's newest rows: one entry per bucket."""
-    try:
-        log = spark.read.schema(BUCKET_POINTER_SCHEMA).parquet(
-            f"{_buckets_path(root, layer, table)}/pointer")
-    except Exception as exc:  # a table that was never written has no pointer log yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
-    newest = log.groupBy("bucket").agg(F.max(F.struct("merge", "version")).alias("at"))
-    return {r["bucket"]: (r["at"]["merge"], r["at"]["version"]) for r in newest.collect()}
+def _current_buckets(spark: SparkSession, root: str, layer: str, table: str) -> Buckets:
+    """The newest rows of every bucket: one entry per bucket."""
+    path = f"{_buckets_path(root, layer, table)}/pointer"
+    if not files.exists(spark, path):
+        return Buckets({})
+    log = spark.read.schema(BUCKET_POINTER_SCHEMA).parquet(path)
+    newest = (log.groupBy("since", "buckets", "bucket").agg(F.max(F.struct("merge", "version")).alias("at"))
+              .collect())
+    since = max(r["since"] for r in newest)
+    rows = [r for r in newest if r["since"] == since]
+    return Buckets({r["bucket"]: (r["at"]["merge"], r["at"]["version"]) for r in rows}, rows[0]["buckets"], since)
 
 
 def _read_versions(spark: SparkSession, path: str, versions: dict[int, tuple[int, str]]) -> DataFrame | None:
@@ -223,7 +240,20 @@ def _read_versions(spark: SparkSession, path: str, versions: dict[int, tuple[int
 def read_buckets(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame | None:
     """Current rows of a bucketed table; None if nothing was written yet."""
     return _read_versions(spark, _buckets_path(root, layer, table),
-                          _bucket_versions(spark, root, layer, table))
+                          _current_buckets(spark, root, layer, table).versions)
+
+
+def _write_buckets(rows: DataFrame, keys: list[str], path: str, number: int, buckets: int, since: int,
+                   touched: list[int] | None = None) -> None:
+    """Write rows by bucket and make them current; ``touched`` names their buckets if known."""
+    spark = rows.sparkSession
+    version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+    (rows.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET)
+     .write.partitionBy(BUCKET).parquet(f"{path}/{version}"))
+    if touched is None:
+        touched = [int(n.split("=")[1]) for n in files.names(spark, f"{path}/{version}") if n.startswith(BUCKET)]
+    spark.createDataFrame([(n, number, version, buckets, since) for n in touched], BUCKET_POINTER_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{path}/pointer")
 
 
 def merge_buckets(incoming: DataFrame, keys: list[str], buckets: int, root: str, layer: str,
@@ -232,24 +262,30 @@ def merge_buckets(incoming: DataFrame, keys: list[str], buckets: int, root: str,
     fall into; ``stored`` holds those buckets' current rows, or is None if they have none.
     ``merge`` keeps at least one row for every key. One merge at a time may run on a table.
 
+    ``buckets`` is the number of buckets for a new table; a table that exists keeps its own.
     Only the touched buckets and their versions go to the driver: one entry per bucket.
     """
     spark = incoming.sparkSession
     path = _buckets_path(root, layer, table)
+    known = _current_buckets(spark, root, layer, table)
+    buckets = known.buckets or buckets
     # Kept for the two passes below (touched buckets, then the merge); lost blocks are
     # recomputed from the batch's own input.
     incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = [r[0] for r in incoming.select(bucket_of(keys, buckets)).distinct().collect()]
-        if not touched:
-            return
-        versions = _bucket_versions(spark, root, layer, table)
-        stored = _read_versions(spark, path, {n: versions[n] for n in touched if n in versions})
-        number = 1 + max((merged for merged, _ in versions.values()), default=0)
-        version = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        (merge(stored, incoming).withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET)
-         .write.partitionBy(BUCKET).parquet(f"{path}/{version}"))
+        if touched:
+            stored = _read_versions(spark, path, {n: known.versions[n] for n in touched if n in known.versions})
+            _write_buckets(merge(stored, incoming), keys, path, known.next_merge, buckets,
+                           known.since or known.next_merge, touched)
     finally:
         incoming.unpersist()
-    spark.createDataFrame([(n, number, version) for n in touched], BUCKET_POINTER_SCHEMA) \
-        .coalesce(1).write.mode("append").parquet(f"{path}/pointer")
+
+
+def split_buckets(spark: SparkSession, root: str, layer: str, table: str, keys: list[str], buckets: int) -> None:
+    """Give a bucketed table another number of buckets. Each bucket is written by one task, so a table
+    that has grown needs more of them. No merge may run at the same time."""
+    known = _current_buckets(spark, root, layer, table)
+    rows = _read_versions(spark, _buckets_path(root, layer, table), known.versions)
+    if rows is not None and buckets != known.buckets:
+        _write_buckets(rows, keys, _buckets_path(root, layer, table), known.next_merge, buckets, known.next_merge)

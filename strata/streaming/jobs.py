@@ -23,8 +23,8 @@ from strata.schemas import BRONZE
 from strata.session import scratch_path
 from strata.sources.publish import merge_buckets, read_buckets, read_current, write_version
 
-# Buckets of the tables the streaming upserts keep; a micro-batch rewrites only the
-# buckets its keys fall into.
+# Buckets of new tables that the streaming upserts keep; a micro-batch rewrites only the
+# buckets its keys fall into. ``publish.split_buckets`` gives a grown table more.
 DEFAULT_BUCKETS = 64
 
 
@@ -145,8 +145,9 @@ LATE_SCHEMA = "batch_id bigint, latest_order_dt date"
 def start_late_lines(lines: DataFrame, root: str, checkpoint: str, days: int = 30,
                      available_now: bool = True):
     """Flag every line whose order date is more than ``days`` before the latest order
-    date seen in earlier micro-batches. The latest date after each micro-batch is
-    recorded by batch id, so a replayed micro-batch is judged against the same past."""
+    date seen in earlier micro-batches. Dates after the day of arrival are mistyped and do not count
+    as seen. The latest date after each micro-batch is recorded by batch id, so a replayed
+    micro-batch is judged against the same past."""
     spark = lines.sparkSession
     cleansed = silver.silver_sales(lines, F.localtimestamp(), strict=False)
 
@@ -160,7 +161,7 @@ def start_late_lines(lines: DataFrame, root: str, checkpoint: str, days: int = 3
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             before = None
-        seen = df.agg(F.max("sls_order_dt")).first()[0]
+        seen = df.where(F.col("sls_order_dt") <= F.current_date()).agg(F.max("sls_order_dt")).first()[0]
         latest = max([d for d in (before, seen) if d is not None], default=None)
         flagged = df.select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), "sls_ord_num", "sls_prd_key",
@@ -176,9 +177,10 @@ def start_late_lines(lines: DataFrame, root: str, checkpoint: str, days: int = 3
     return writer.start()
 
 
-def streaming_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_lines(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every sales line of the files in ``source_dir``, judged as they arrive."""
     base = scratch_path(spark, "stream-late")
-    _run(start_late_lines(stream_table(spark, source_dir, "crm_sales_details"), base,
+    _run(start_late_lines(stream_table(spark, source_dir, "crm_sales_details", files_per_batch), base,
                           f"{base}/_checkpoint"))
     return spark.read.parquet(f"{base}/lines").drop("batch")
 

@@ -131,3 +131,25 @@ def test_sql_names_follow_later_versions(spark, small_dir, scratch):
     assert lines.columns == read_current(spark, scratch, "gold", "fact_sales").columns
     write_version(lines.limit(3), scratch, "gold", "fact_sales", "later")
     assert spark.sql("SELECT count(*) FROM gold.fact_sales").first()[0] == 3
+
+def test_another_bucket_count_loses_nothing(spark, scratch):
+    from strata.sources.publish import merge_buckets, read_buckets, split_buckets
+
+    def newest(stored, fresh):
+        return fresh if stored is None else stored.join(fresh, "k", "left_anti").unionByName(fresh)
+
+    def merge(keys, value, buckets):
+        merge_buckets(spark.range(*keys).selectExpr("id AS k", f"{value} AS v"), ["k"], buckets, scratch, "s", "t", newest)
+
+    def totals():
+        rows = read_buckets(spark, scratch, "s", "t")
+        return rows.count(), rows.select("k").distinct().count(), rows.where("v = 2").count()
+
+    merge((0, 1000), 1, 16)
+    merge((0, 50), 2, 40)
+    assert totals() == (1000, 1000, 50)
+    split_buckets(spark, scratch, "s", "t", ["k"], 40)
+    merge((900, 1010), 2, 16)
+    assert totals() == (1010, 1010, 160)
+    split_buckets(spark, scratch, "s", "t", ["k"], 16)
+    assert totals() == (1010, 1010, 160)
