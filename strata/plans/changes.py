@@ -14,7 +14,7 @@ import datetime as dt
 import time
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.pipeline import append_log, log_row, new_batch_id
@@ -72,19 +72,22 @@ class Change:
         known = self.contents.get((layer, table))
         self._write(layer, table, rows, known.parts if known else ())
 
-    def remove(self, layer: str, table: str, column: str, values: DataFrame) -> DataFrame:
+    def remove(self, layer: str, table: str, column: Column | str, values: DataFrame) -> DataFrame:
         """Remove the rows whose ``column`` has one of ``values`` (one column), and return them. Only the
         folders that hold such rows are written again."""
         content = self.contents[layer, table]
-        keys = values.select(F.col(values.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
-        found = read_parts(self.spark, self.root, content, with_part=True).join(keys, column, "left_semi")
+        keys = values.select(F.col(values.columns[0]).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+
+        def keyed(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_key", F.col(column) if isinstance(column, str) else column)
+
+        found = keyed(read_parts(self.spark, self.root, content, with_part=True)).join(keys, "_key", "left_semi")
         touched = {r["v"] for r in found.select("v").distinct().collect()}
         if touched:
             old = replace(content, parts=tuple(p for p in content.parts if p[0] in touched))
-            rest = read_parts(self.spark, self.root, old)
-            self._write(layer, table, rest.join(keys, column, "left_anti").select(*rest.columns),
-                        tuple(p for p in content.parts if p[0] not in touched))
-        return found.drop("v")
+            rest = keyed(read_parts(self.spark, self.root, old)).join(keys, "_key", "left_anti").drop("_key")
+            self._write(layer, table, rest, tuple(p for p in content.parts if p[0] not in touched))
+        return found.drop("v", "_key")
 
     def restore(self, content: Published) -> None:
         """Return a table to a content it had before."""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import changes, increments, pipeline
 from strata.plans.changes import Change
+from strata.plans.erasure import erase_inactive_customers
+from strata.plans.gate import load_checked_sales
 from strata.schemas import BRONZE
 from strata.sources.publish import current_versions, read_current, remove_superseded, stage, write_version
 
@@ -92,6 +94,48 @@ def test_failure_halfway_changes_no_table(spark, loaded):
     assert log and all(r["status"] == "failed" and "lost" in r["error"] for r in log)
 
 
+def test_refused_extract_is_never_seen(spark, scratch):
+    def extract(n, bad):
+        lines = [(f"S{i}", "P", 1, 20200301, 20200302, 20200303, 6, 2, 3 if i >= bad else None) for i in range(n)]
+        return spark.createDataFrame(lines, BRONZE["crm_sales_details"])
+
+    first = load_checked_sales(spark, scratch, pipeline.new_batch_id(), extract(10, 1), 0.1)
+    assert {(r[0], r[1], *r[2:]) for r in first} == {("order_date_invalid", 0, 10, True, 10),
+                                                    ("sales_values_invalid", 1, 10, True, 10),
+                                                    ("silver_sales_residue", 0, 10, True, 10)}
+    refused = pipeline.new_batch_id()
+    assert {r[3:] for r in load_checked_sales(spark, scratch, refused, extract(20, 3), 0.1)} == {(False, 10)}
+    log = pipeline.read_load_log(spark, scratch).where(F.col("batch_id") == refused).collect()
+    assert {r["status"] for r in log} == {"failed"} and "sales_values_invalid: 3 of 20" in log[0]["error"]
+    assert {r[3:] for r in load_checked_sales(spark, scratch, pipeline.new_batch_id(), extract(0, 0), 0.1)} == {(True, 0)}
+
+
+def test_erasure_reaches_every_layer_and_older_content(spark, scratch):
+    # Made-up customers: 1 buys late, 2 and 4 are inactive, 3 has an undated record; 3 and 4 share a key.
+    tables = dict(FIRST)
+    tables["crm_cust_info"] = [(i, key, "Made", "Up", None, None, made) for i, key, made in (
+        (1, "A", D(2019, 1, 1)), (2, " b", D(2019, 1, 1)), (2, "B2", D(2020, 1, 1)), (3, "C", None), (4, "c", D(2019, 1, 1)),
+        (None, "N", D(2019, 1, 1)))]
+    tables["crm_sales_details"] = [(o, "P1", c, day, 0, 0, 6, 2, 3) for o, c, day in (
+        ("S1", 1, 20220101), ("S2", 2, 20200101), ("S3", 4, 20190101), ("S3", 4, 20190101), ("S4", None, 20190101))]
+    tables["erp_cust_az12"] = [("NASB", None, "M"), ("B2", None, "M"), ("B2", None, "F"), ("C", None, "M"), ("A", None, "M")]
+    tables["erp_loc_a101"] = [("B-", "DE"), ("A", "US")]
+    load(spark, scratch, tables)
+    lines = read_current(spark, scratch, "gold", "fact_sales").count()
+    erased = erase_inactive_customers(spark, scratch, pipeline.new_batch_id(), D(2021, 7, 1))
+    assert erased == [("crm_cust_info", 6, 3, 0, 3), ("erp_cust_az12", 5, 3, 0, 2), ("erp_loc_a101", 2, 1, 0, 1),
+                      ("crm_sales_details", 5, 0, 3, 5)]
+    for layer, table in current_versions(spark, scratch):
+        folder = f"{scratch}/{layer}/{table}"
+        for rows in (read_current(spark, scratch, layer, table), spark.read.parquet(folder)):
+            for column in {"cst_id", "customer_id", "sls_cust_id"} & set(rows.columns):
+                assert rows.where(F.col(column).isin(2, 4)).count() == 0
+    # The line of customer 2 stood twice for its two ERP rows; it has no customer now.
+    assert read_current(spark, scratch, "gold", "fact_sales").count() == lines - 2
+    again = erase_inactive_customers(spark, scratch, pipeline.new_batch_id(), D(2021, 7, 1))
+    assert all(removed == anonymised == 0 for _, _, removed, anonymised, _ in again)
+
+
 def test_clean_up_removes_only_own_unread_folders(spark, scratch):
     one = spark.createDataFrame([(1,)], "x int")
     write_version(one, scratch, "gold", "t", "b1")
