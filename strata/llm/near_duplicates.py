@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from strata.llm.bytepairs import spread
 from strata.llm.words import SPACE, Words, grams, mix, pieces
 from strata.operators.graph import connected_components
-from strata.session import checkpoint_dir
+from strata.session import checkpoint_dir, scratch_path
 from strata.sources.tables import table_path
 
 #: Words in a shingle. Shorter ones call texts alike that differ in several scattered words.
@@ -184,8 +184,15 @@ def _links(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 
 
 def _search(members: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Links (u, v) inside every (region, block) of ``members`` (region, block, rest, id)."""
-    return (members.join(texts, "id").select("region", "block", "rest", "id", "text")
+    """Links (u, v) inside every (region, block) of ``members`` (region, block, rest, id).
+
+    The ids of the members are written first. Spark knows their size then: while it is under the broadcast
+    threshold, only the members' texts are shuffled.
+    """
+    path = scratch_path(members.sparkSession, "members")
+    members.select("id").distinct().write.parquet(path)
+    wanted = texts.join(members.sparkSession.read.parquet(path), "id", "left_semi")
+    return (members.join(wanted, "id").select("region", "block", "rest", "id", "text")
             .repartition("region", "block").sortWithinPartitions("region", "block", "rest", "id")
             .mapInArrow(partial(_links, length=length), "u long, v long"))
 
@@ -249,7 +256,7 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     cut = members.where("blocks > 1")
     if not cut.isEmpty():
         groups = groups.checkpoint()
-        late = _search(_outside_main(cut, groups), texts, length).checkpoint()
+        late = _search(_outside_main(cut, groups).checkpoint(), texts, length).checkpoint()
         known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
         groups = connected_components(nodes, known.unionByName(late))
 
