@@ -224,6 +224,18 @@ def _outside_main(cut: DataFrame, groups: DataFrame) -> DataFrame:
         "rest", "id").distinct()
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, component) after links between their nodes; only linked groups are searched."""
+    ends = [groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")) for end in ("u", "v")]
+    between = (links.join(ends[0], "u").join(ends[1], "v").where("u_group <> v_group")
+               .select(F.col("u_group").alias("u"), F.col("v_group").alias("v")).distinct().checkpoint())
+    if between.isEmpty():
+        return groups
+    linked = between.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    merged = connected_components(linked, between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return groups.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs`` (id long, text).
 
@@ -257,8 +269,7 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     if not cut.isEmpty():
         groups = groups.checkpoint()
         late = _search(_outside_main(cut, groups).checkpoint(), texts, length).checkpoint()
-        known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        groups = connected_components(nodes, known.unionByName(late))
+        groups = _merged(groups, late)
 
     named = classes.join(groups, F.col("rep") == F.col("node")).select(*same, "component")
     out = signed.select("id", *same).join(named, same, "left")
