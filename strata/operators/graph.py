@@ -17,7 +17,7 @@ in proportion to its size, not its square.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_dir
@@ -29,23 +29,25 @@ def _symmetric(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
+    """Links (u, v), v < u, of every larger neighbour to the smallest node around; may repeat."""
     m = e.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    out = e.join(m, "u").where(F.col("v") > F.col("u")).select(
-        F.col("v").alias("u"), F.col("m").alias("v"))
-    return _symmetric(out)
+    return e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    lower = e.where(F.col("v") < F.col("u"))
+def _small_star(lower: DataFrame) -> DataFrame:
+    """Edges of every node's smaller neighbours, and of itself, to the smallest of them."""
     m = lower.groupBy("u").agg(F.min("v").alias("m"))
     out = (lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                 .unionByName(m.select("u", F.col("m").alias("v"))))
     return _symmetric(out)
 
 
-def _fingerprint(e: DataFrame) -> tuple:
-    row = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-    return tuple(row)
+def _stored(e: DataFrame) -> tuple[DataFrame, tuple]:
+    """The edges, checkpointed, and their number and fingerprint, taken while they are written."""
+    seen = Observation()
+    edges = e.observe(seen, F.count(F.lit(1)).alias("n"),
+                      F.bit_xor(F.xxhash64("u", "v")).alias("mark")).checkpoint(eager=True)
+    return edges, (seen.get["n"], seen.get["mark"])
 
 
 def star_edges(incidence: DataFrame, group: str, node: str) -> DataFrame:
@@ -63,11 +65,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     direction). Isolated nodes are their own component.
     """
     checkpoint_dir(nodes.sparkSession)
-    e = _symmetric(edges.select("u", "v")).checkpoint(eager=True)
-    previous = _fingerprint(e)
+    e, previous = _stored(_symmetric(edges.select("u", "v")))
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-        now = _fingerprint(e)
+        e, now = _stored(_small_star(_large_star(e)))
         if now == previous:
             break
         previous = now
