@@ -1,7 +1,9 @@
 """Training text from raw documents: filter, de-duplicate, decontaminate, redact, tokenize.
 
 Every stage takes (spark, docs, source_dir), where ``docs`` has the columns of ``documents``,
-and works on what its predecessor kept. All but the last return these columns again.
+and works on what its predecessor kept. All but the last return these columns again, and any
+others that the rows have. Empty and NULL texts have no words and fail the quality rules. Rows with the
+same ``doc_id`` are copies, of which one stays; rows without one are judged by what they hold.
 """
 
 from __future__ import annotations
