@@ -200,7 +200,9 @@ def encode_texts(docs: DataFrame, coder: BytePairs) -> DataFrame:
 
 
 def decode_texts(encoded: DataFrame, coder: BytePairs) -> DataFrame:
-    """``encoded`` with ``bytes``, the decoded text as UTF-8; NULL ids decode to nothing."""
+    """``encoded`` with ``bytes``, the decoded text as UTF-8, in place of any column of that name;
+    NULL ids decode to nothing."""
+    encoded = encoded.drop("bytes")
     shared = encoded.sparkSession.sparkContext.broadcast(coder)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

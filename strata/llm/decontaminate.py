@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.naming import row_key, without
 from strata.llm.words import NOT_ALNUM, Words, grams, mix, pieces
 from strata.session import checkpoint_dir
 from strata.sources.tables import table_path
@@ -170,9 +171,8 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` without benchmark passages, with their columns.
 
-    ``docs`` and ``items`` have the columns of ``documents`` and ``benchmark``; ``doc_id``
-    names a row. Rows without ``doc_id`` are kept.
+    ``docs`` and ``items`` have the columns of ``documents`` and ``benchmark``. Rows that share ``doc_id``
+    go together; rows without one are judged by their text.
     """
-    found = find_passages(docs.selectExpr("doc_id AS id", "text"), items.selectExpr("item_id AS id", "text"))
-    tainted = found.where("n_hit > 0").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(tainted, "doc_id", "left_anti").select(*docs.columns)
+    found = find_passages(docs.select(row_key().alias("id"), "text"), items.selectExpr("item_id AS id", "text"))
+    return without(docs, found.where("n_hit > 0").select(F.col("id").alias("key")))

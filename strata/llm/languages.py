@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.bytepairs import spread
 from strata.llm.words import NOT_ALNUM, Words, pieces
+from strata.session import sized
 from strata.sources.tables import table_path
 
 ORDER = 4
@@ -128,7 +129,9 @@ def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Contex
     Only counts of short byte strings of these texts reach the driver.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = usable.groupBy(F.col("lang").alias("known")).agg((per_language / F.count("lang")).alias("share"))
+    # One row a language, sent to the texts, since a few languages hold most of them.
+    share = sized(usable.groupBy(F.col("lang").alias("known"))
+                  .agg((per_language / F.count("lang")).alias("share")), "shares")
     chosen = (usable.join(share, F.col("lang") == F.col("known"))
               .where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000))
     found = (chosen.select("text", "lang").mapInArrow(_counts, "lang string, key long, n long")

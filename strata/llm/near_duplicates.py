@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bytepairs import spread
+from strata.llm.naming import without
 from strata.llm.words import SPACE, Words, grams, mix, pieces
 from strata.operators.graph import connected_components
-from strata.session import checkpoint_dir, scratch_path
+from strata.session import checkpoint_dir, sized
 from strata.sources.tables import table_path
 
 #: Words in a shingle. Shorter ones call texts alike that differ in several scattered words.
@@ -189,9 +190,7 @@ def _search(members: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     The ids of the members are written first. Spark knows their size then: while it is under the broadcast
     threshold, only the members' texts are shuffled.
     """
-    path = scratch_path(members.sparkSession, "members")
-    members.select("id").distinct().write.parquet(path)
-    wanted = texts.join(members.sparkSession.read.parquet(path), "id", "left_semi")
+    wanted = texts.join(sized(members.select("id").distinct(), "members"), "id", "left_semi")
     return (members.join(wanted, "id").select("region", "block", "rest", "id", "text")
             .repartition("region", "block").sortWithinPartitions("region", "block", "rest", "id")
             .mapInArrow(partial(_links, length=length), "u long, v long"))
@@ -287,8 +286,12 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_documents(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     """One row of every near-duplicate group of ``docs``, with the columns of ``docs``.
 
-    Rows that share ``doc_id`` must have the same text; one of them stays.
+    Rows that share ``doc_id`` must have the same text; one of them stays. Rows without one are all kept.
     """
-    dropped = (near_duplicates(docs.selectExpr("doc_id AS id", "text"), length).where("NOT kept")
-               .select(F.col("id").alias("doc_id")).distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = near_duplicates(docs.selectExpr("doc_id AS id", "text"), length).where("NOT kept")
+    kept = without(docs, dropped.select(F.col("id").cast("string").alias("key")))
+    repeated = sized(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_repeated")).count()
+                     .where("count > 1").select("_repeated"), "repeated")
+    again = F.col("doc_id") == F.col("_repeated")
+    return kept.join(repeated, again, "left_anti").unionByName(
+        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))

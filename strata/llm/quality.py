@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.naming import row_key, without
 from strata.session import checkpoint_dir
 from strata.sources.tables import table_path
 
@@ -147,11 +148,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def passing_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with the columns of ``docs``.
 
-    ``doc_id`` names a row: a rejected text removes every row with its id, and rows without an id
-    are kept.
+    A rejected text removes every row with its ``doc_id``; rows without one are judged by what they hold.
     """
     checkpoint_dir(docs.sparkSession)
-    measured = text_measures(docs.select("doc_id", "text", "lang", "source")).drop("text").checkpoint()
-    judged = judge(measured, ["lang", "source"])
-    rejected = judged.where("doc_id IS NOT NULL AND NOT kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select(row_key().alias("key"), "text", "lang", "source")
+    judged = judge(text_measures(rows).drop("text").checkpoint(), ["lang", "source"])
+    return without(docs, judged.where("NOT kept").select("key"))
