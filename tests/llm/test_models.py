@@ -71,7 +71,7 @@ def test_all_training_texts_shape_the_model(spark, monkeypatch):
     monkeypatch.setattr(attention, "ROUNDS", 0)
     unseen = attention.subwords(pa.array([prose(i, 60, (NORTH, SOUTH)[i % 2]) for i in range(900, 940)]), coder)
     first = attention.learn(docs, coder)
-    assert model.log_chances(unseen.ids, unseen.text).sum() > first.log_chances(unseen.ids, unseen.text).sum()
+    assert model.log_chances(unseen.ids, unseen.text)[0].sum() > first.log_chances(unseen.ids, unseen.text)[0].sum()
 
 
 def test_attention_gradients_match_differences():
@@ -94,3 +94,22 @@ def test_attention_gradients_match_differences():
         model.weights[name][at] = before - 1e-4
         assert math.isclose((more - loss()) / 2e-4, gradient[at], rel_tol=1e-2)
         model.weights[name][at] = before
+
+
+def test_word_probabilities_sum_to_one_at_most():
+    coder = load_coder()
+    found = attention.subwords(pa.array([prose(i, 40) for i in range(30)]), coder)
+    starts = np.array([p[:1] == b" " for p in coder.vocabulary] + [True])
+    model = attention.Attention(found.ids, found.text, starts)
+    model.train(found.ids, found.text, steps=40)
+    # As long as a stride, so that all texts stand alike in their windows.
+    before, every = found.ids[:attention.STRIDE - 1], np.arange(len(starts))
+    ids = np.column_stack([np.tile(before, (len(every), 1)), every]).reshape(-1)
+    own, start = model.log_chances(ids, np.repeat(every, len(before) + 1))
+    own, start = (10.0 ** x.reshape(len(every), -1)[:, -1].astype(np.float64) for x in (own, start))
+    assert abs(own.sum() - 1) < 1e-3 and np.allclose(start, own[starts].sum(), rtol=1e-3)
+    # Over a whole text only the start of its first word is given.
+    own, start = model.log_chances(found.ids, found.text)
+    words = np.bincount(found.word_text, model.word_chances(found))
+    first = np.searchsorted(found.text, np.arange(30))
+    assert np.allclose(words, np.bincount(found.text, own) - start[first], rtol=1e-5)
