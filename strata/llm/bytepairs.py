@@ -35,6 +35,8 @@ _CLASS[:128] = [_LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else
 _CLASS[SPACE] = _WHITE
 _CLASS[ord("'")] = _UNCLEAR
 _NONE = np.int64(1 << 40)
+#: Bytes of text encoded at once when ids are written; the work arrays are many times larger.
+ENCODE_BYTES = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -189,7 +191,7 @@ def encode_texts(docs: DataFrame, coder: BytePairs) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in pieces(whole, "text"):
+            for batch in pieces(whole, "text", ENCODE_BYTES):
                 found = shared.value.encode(batch.column("text"))
                 ids = pa.ListArray.from_arrays(pa.array(found.first.astype(np.int32)),
                                                pa.array(found.ids.astype(np.int32)))
@@ -203,13 +205,13 @@ def decode_texts(encoded: DataFrame, coder: BytePairs) -> DataFrame:
     """``encoded`` with ``bytes``, the decoded text as UTF-8, in place of any column of that name;
     NULL ids decode to nothing."""
     encoded = encoded.drop("bytes")
-    shared = encoded.sparkSession.sparkContext.broadcast(coder)
+    shared = encoded.sparkSession.sparkContext.broadcast(coder.vocabulary)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for a in range(0, whole.num_rows, 500):
                 batch = whole.slice(a, 500)
-                texts = [shared.value.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+                texts = [b"".join([shared.value[i] for i in ids or []]) for ids in batch.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                                  [*batch.schema.names, "bytes"])
 
