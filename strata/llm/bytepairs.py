@@ -184,21 +184,35 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def encode_texts(docs: DataFrame, coder: BytePairs) -> DataFrame:
-    """``docs`` with ``ids`` (array<int>) in place of ``text``; NULL text has no ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(coder)
-    rest = [f for f in docs.schema if f.name not in ("text", "ids")]
+def _encoded(batches: Iterator[pa.RecordBatch], coder: BytePairs, rest: list[str]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in pieces(whole, "text", ENCODE_BYTES):
+            found = coder.encode(batch.column("text"))
+            ids = pa.ListArray.from_arrays(pa.array(found.first.astype(np.int32)), pa.array(found.ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in rest], ids], [*rest, "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: list[bytes]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for a in range(0, whole.num_rows, 500):
+            batch = whole.slice(a, 500)
+            texts = [b"".join([vocabulary[i] for i in ids or []]) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                             [*batch.schema.names, "bytes"])
+
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in pieces(whole, "text", ENCODE_BYTES):
-                found = shared.value.encode(batch.column("text"))
-                ids = pa.ListArray.from_arrays(pa.array(found.first.astype(np.int32)),
-                                               pa.array(found.ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in rest], ids],
-                                                 [*[f.name for f in rest], "ids"])
+def _without(docs: DataFrame, *names: str) -> list[StructField]:
+    return [f for f in docs.schema if f.name not in names]
 
-    return docs.mapInArrow(scan, StructType([*rest, StructField("ids", ArrayType(IntegerType()))]))
+
+_IDS, _BYTES = StructField("ids", ArrayType(IntegerType())), StructField("bytes", BinaryType())
+
+
+def encode_texts(docs: DataFrame, coder: BytePairs) -> DataFrame:
+    """``docs`` with ``ids`` (array<int>) in place of ``text``; NULL text has no ids."""
+    shared, rest = docs.sparkSession.sparkContext.broadcast(coder), _without(docs, "text", "ids")
+    names = [f.name for f in rest]
+    return docs.mapInArrow(lambda batches: _encoded(batches, shared.value, names), StructType([*rest, _IDS]))
 
 
 def decode_texts(encoded: DataFrame, coder: BytePairs) -> DataFrame:
@@ -206,16 +220,15 @@ def decode_texts(encoded: DataFrame, coder: BytePairs) -> DataFrame:
     NULL ids decode to nothing."""
     encoded = encoded.drop("bytes")
     shared = encoded.sparkSession.sparkContext.broadcast(coder.vocabulary)
+    return encoded.mapInArrow(lambda batches: _decoded(batches, shared.value), StructType([*encoded.schema, _BYTES]))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for a in range(0, whole.num_rows, 500):
-                batch = whole.slice(a, 500)
-                texts = [b"".join([shared.value[i] for i in ids or []]) for ids in batch.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                                 [*batch.schema.names, "bytes"])
 
-    return encoded.mapInArrow(scan, StructType([*encoded.schema, StructField("bytes", BinaryType())]))
+def encode_and_decode(docs: DataFrame, coder: BytePairs) -> DataFrame:
+    """The same as encoding and then decoding, in one Python process a task instead of two."""
+    shared, rest = docs.sparkSession.sparkContext.broadcast(coder), _without(docs, "text", "ids", "bytes")
+    names = [f.name for f in rest]
+    return docs.mapInArrow(lambda batches: _decoded(_encoded(batches, shared.value, names), shared.value.vocabulary),
+                           StructType([*rest, _IDS, _BYTES]))
 
 
 def load_coder(folder: str | None = None, name: str = RANK_FILE) -> BytePairs:
