@@ -38,8 +38,7 @@ def redacted(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 
 def tokenized(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every row, and the text as it decodes from them."""
-    coder = bytepairs.load_coder()
-    return (bytepairs.decode_texts(bytepairs.encode_texts(docs, coder), coder)
+    return (bytepairs.encode_and_decode(docs, bytepairs.load_coder())
             .withColumns({"n_tokens": F.size("ids").cast("long"), "text": F.decode("bytes", "UTF-8")})
             .drop("bytes"))
 
