@@ -57,13 +57,15 @@ def dim_customer_rows(customers: DataFrame, erp: DataFrame, locations: DataFrame
     )
 
 
+def customer_order() -> list[F.Column]:
+    """By customer id, NULL last; ties by the other columns, so that the order is repeatable."""
+    return [F.col("customer_id").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in DIM_CUSTOMERS_COLUMNS[2:]]
+
+
 def dim_customers(customers: DataFrame, erp: DataFrame, locations: DataFrame) -> Numbered:
-    """Customer dimension numbered 1..n by customer id (NULL last); ties are ordered by
-    the other columns so the numbering is repeatable."""
+    """Customer dimension numbered 1..n in customer order."""
     rows = dim_customer_rows(customers, erp, locations)
-    order = [F.col("customer_id").asc_nulls_last()] + [
-        F.col(c).asc_nulls_first() for c in DIM_CUSTOMERS_COLUMNS[2:]]
-    numbered = surrogate_key(rows, order, "customer_key")
+    numbered = surrogate_key(rows, customer_order(), "customer_key")
     return Numbered(numbered.df.select(*DIM_CUSTOMERS_COLUMNS), numbered.rows)
 
 
