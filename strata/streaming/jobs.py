@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import silver
@@ -161,14 +161,16 @@ def start_late_lines(lines: DataFrame, root: str, checkpoint: str, days: int = 3
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             before = None
-        seen = df.where(F.col("sls_order_dt") <= F.current_date()).agg(F.max("sls_order_dt")).first()[0]
-        latest = max([d for d in (before, seen) if d is not None], default=None)
-        flagged = df.select(
+        # Taken while the lines are written, so that they are read and cleansed once.
+        seen = Observation()
+        past = F.when(F.col("sls_order_dt") <= F.current_date(), F.col("sls_order_dt"))
+        flagged = df.observe(seen, F.max(past).alias("latest")).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), "sls_ord_num", "sls_prd_key",
             "sls_order_dt", F.lit(before).cast("date").alias("latest_before"),
             F.coalesce(F.col("sls_order_dt") < F.date_sub(F.lit(before).cast("date"), days),
                        F.lit(False)).alias("is_late"))
         flagged.write.mode("overwrite").parquet(f"{root}/lines/batch={batch_id}")
+        latest = max([d for d in (before, seen.get["latest"]) if d is not None], default=None)
         spark.createDataFrame([(batch_id, latest)], LATE_SCHEMA).write.mode("append") \
             .parquet(marks_path)
 
@@ -177,9 +179,11 @@ def start_late_lines(lines: DataFrame, root: str, checkpoint: str, days: int = 3
     return writer.start()
 
 
-def late_lines(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Every sales line of the files in ``source_dir``, judged as they arrive."""
-    base = scratch_path(spark, "stream-late")
+def late_lines(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
+               root: str | None = None) -> DataFrame:
+    """Every sales line of the files in ``source_dir``, judged as they arrive. Called again with the same
+    ``root``, it judges the files that came since, by the dates seen before."""
+    base = root or scratch_path(spark, "stream-late")
     _run(start_late_lines(stream_table(spark, source_dir, "crm_sales_details", files_per_batch), base,
                           f"{base}/_checkpoint"))
     return spark.read.parquet(f"{base}/lines").drop("batch")

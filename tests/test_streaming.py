@@ -93,3 +93,15 @@ def test_late_lines_flag_against_earlier_batches(spark, small_dir, tmp_path):
     assert first.where("is_late").count() == 0
     for r in out.where("is_late").collect():
         assert r["sls_order_dt"] < r["latest_before"] - dt.timedelta(days=30)
+
+
+def test_late_lines_judge_a_delivery_of_several_files_as_one(spark, small_dir, tmp_path):
+    rows, root = read_table(spark, small_dir, "crm_sales_details"), str(tmp_path / "root")
+    for i in range(2):
+        rows.repartition(3).write.parquet(str(tmp_path / f"in/crm_sales_details-{i}.parquet"))
+        out = jobs.late_lines(spark, str(tmp_path / "in"), root=root)
+    n = rows.count()
+    assert {r["batch_id"]: r["count"] for r in out.groupBy("batch_id").count().collect()} == {0: n, 1: n}
+    latest = [r[0] for r in out.select("latest_before").where("batch_id = 1").distinct().collect()]
+    seen = silver.silver_sales(rows, dt.datetime.now()).where("sls_order_dt <= current_date()")
+    assert latest == [seen.agg({"sls_order_dt": "max"}).first()[0]]
