@@ -180,6 +180,14 @@ def test_pagerank_equals_dense_power_iteration(spark):
     assert incidence_pagerank(inc_df.limit(0), "g", "node", nodes_df.limit(0)).count() == 0
 
 
+def test_walk_settles_in_few_steps_on_groups_that_mix_slowly(spark):
+    # A chain of nodes; repeating the walk itself takes about twice as many steps.
+    pairs = spark.range(12).selectExpr("inline(array(struct(id AS g, id AS node), struct(id AS g, id + 1 AS node)))")
+    scores = incidence_pagerank(pairs, "g", "node", spark.range(13).toDF("node"), damping=0.6, max_iter=22)
+    got = [r["s"] for r in scores.orderBy("node").collect()]
+    assert abs(sum(got) - 1) < 1e-7 and abs(got[0] - got[-1]) < 1e-7 and got[0] < got[1]
+
+
 def test_pair_counts_equal_brute_force_with_a_sharded_group(spark):
     from collections import Counter
     from itertools import combinations
