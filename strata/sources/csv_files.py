@@ -26,9 +26,18 @@ def _record_end(spark: SparkSession, path: str) -> str:
     return "\r\n" if header is not None and header[0].endswith("\r") else "\n"
 
 
+def _line_by_line(spark: SparkSession, path: str, end: str) -> bool:
+    """Whether every line of a table's files is a record of its own. A text that goes on in the next line
+    leaves an odd number of quotes in its first; lines of blanks and other line breaks need a closer look."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    unsure = (quotes % 2 == 1) | F.col("value").rlike(r"[\r\n]|^[\x00-\x20]+$")
+    return spark.read.option("lineSep", end).text(path).agg(F.count_if(unsure)).first()[0] == 0
+
+
 def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
+    end = _record_end(spark, path)
     return spark.read.options(
-        header=True, multiLine=multiline, lineSep=_record_end(spark, path), quote='"', escape='"',
+        header=True, multiLine=multiline and not _line_by_line(spark, path, end), lineSep=end, quote='"', escape='"',
         unescapedQuoteHandling="RAISE_ERROR", nullValue=_NO_VALUE, emptyValue="", dateFormat="yyyy-MM-dd",
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
@@ -43,8 +52,8 @@ def read_csv_table(spark: SparkSession, folder: str, name: str, multiline: bool
     the read. A quote that is never closed in the last column cannot be told from a long text and
     takes in the rest of its file.
 
-    With ``multiline`` quoted texts may hold line breaks, and one task reads a whole file.
-    Without it large files are split over tasks.
+    With ``multiline`` quoted texts may hold line breaks. If any does, one task reads a whole file;
+    else large files are split over tasks.
     """
     path = csv_path(folder, name)
     return _reader(spark, path, multiline).schema(BRONZE[name]).option("mode", "FAILFAST").csv(path)

@@ -79,3 +79,19 @@ def test_control_totals(spark):
         ("x", "n", 3, 1, 0, 3), ("x", "t", 3, 1, 1, 2)]
     assert [tuple(r) for r in control_totals(df.where("n > 99"), "x").collect()] == [
         ("x", "n", 0, 0, 0, 0), ("x", "t", 0, 0, 0, 0)]
+
+
+def test_large_files_are_split_unless_texts_go_on_in_the_next_line(spark, tmp_path):
+    rows = "".join(f'"a,{i}",plain\r\n' for i in range(5000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, last, split in (("whole", '"x","line\r\nbreak"\r\n', False), ("split", '"x",""\r\n', True)):
+            folder = tmp_path / name
+            folder.mkdir()
+            (folder / "erp_loc_a101.csv").write_bytes(f"cid,cntry\r\n{rows}{last}".encode())
+            table = read_csv_table(spark, str(folder), "erp_loc_a101")
+            assert table.count() == 5001 and table.where("cid = 'a,4999' AND cntry = 'plain'").count() == 1
+            assert (table.rdd.getNumPartitions() > 1) == split
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
