@@ -95,3 +95,16 @@ def test_large_files_are_split_unless_texts_go_on_in_the_next_line(spark, tmp_pa
             assert (table.rdd.getNumPartitions() > 1) == split
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_malformed_records_are_found_by_several_tasks(spark, tmp_path):
+    # The record of one field is made up for this test.
+    (tmp_path / "erp_loc_a101.csv").write_text("cid,cntry\n" + "a,plain\n" * 5000 + "alone\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = malformed_records(spark, str(tmp_path), "erp_loc_a101")
+        assert [(r["reason"], r["record"]) for r in found.collect()] == [("too_few_fields", "alone")]
+        assert found.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
