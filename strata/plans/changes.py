@@ -76,7 +76,7 @@ class Change:
         """Remove the rows whose ``column`` has one of ``values`` (one column), and return them. Only the
         folders that hold such rows are written again."""
         content = self.contents[layer, table]
-        keys = values.select(F.col(values.columns[0]).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        keys = values.select(F.col(values.columns[0]).alias("_key")).where(F.col("_key").isNotNull())
 
         def keyed(rows: DataFrame) -> DataFrame:
             return rows.withColumn("_key", F.col(column) if isinstance(column, str) else column)

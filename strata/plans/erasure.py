@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import parse_int_date, remove_all, strip_prefix
+from strata.operators.joins import counted
 from strata.operators.keys import Numbered
 from strata.plans import gold
 from strata.plans.changes import Change
@@ -54,7 +55,7 @@ def erase_inactive_customers(spark: SparkSession, root: str, batch_id: str,
     with Change(spark, root, batch_id) as change:
         before = {table: content.row_count for (layer, table), content in change.contents.items() if layer == "bronze"}
         records = change.read("bronze", CUSTOMERS)
-        gone = inactive_customers(records, change.read("bronze", SALES), cutoff).checkpoint()
+        gone = counted(inactive_customers(records, change.read("bronze", SALES), cutoff), "inactive")
         key = _folded(F.col("cst_key")).alias("key")
         kept = records.join(gone, "cst_id", "left_anti").select(key)
         keys = records.join(gone, "cst_id", "left_semi").select(key).join(kept, "key", "left_anti").distinct().checkpoint()

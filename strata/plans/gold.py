@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import prefer
-from strata.operators.joins import left_join
+from strata.operators.joins import counted, left_join
 from strata.operators.keys import Numbered, surrogate_key
 
 DIM_CUSTOMERS_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name",
@@ -125,13 +125,17 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered | None,
     ``extra_product_columns`` carries further dimension columns (e.g. category) along
     the same product join for reports; product_key is unique, so this equals a second
     join on product_key. Without ``customers`` no line is repeated for its customer's rows.
+
+    Only customers with several dimension rows change the number of lines, so the lines are
+    joined with these alone.
     """
     p = products.df.select(F.col("product_key"), F.col("product_number").alias("_pn"),
                            *[F.col(f"`{c}`") for c in extra_product_columns])
     j = left_join(sales, p, sales["sls_prd_key"] == p["_pn"])
     if customers is not None:
-        c = customers.df.select(F.col("customer_id").alias("_cid"))
-        j = left_join(j, c, j["sls_cust_id"] == c["_cid"])
+        several = repeats(customers.df, "customer_id", "rows").where("rows > 1")
+        c = counted(several.select("rows_of", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))), "repeated")
+        j = left_join(j, c, j["sls_cust_id"] == c["rows_of"])
     return j.select(*_fact_columns(extra_product_columns, keyed=True))
 
 

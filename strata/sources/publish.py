@@ -79,7 +79,7 @@ def stage(df: DataFrame, root: str, layer: str, table: str,
     path = f"{table_root(root, layer, table)}/v={version}"
     obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path, compression="zstd")
     except Exception:
         _own_folders.add(path)
         raise

@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import changes, increments, pipeline
+from strata.operators.joins import counted
+from strata.operators.keys import Numbered
+from strata.plans import changes, gold, increments, pipeline
 from strata.plans.changes import Change
 from strata.plans.erasure import erase_inactive_customers
 from strata.plans.gate import load_checked_sales
@@ -136,6 +138,26 @@ def test_erasure_reaches_every_layer_and_older_content(spark, scratch):
     assert all(removed == anonymised == 0 for _, _, removed, anonymised, _ in again)
 
 
+def test_sales_lines_stay_in_place_when_compared_with_few_customers(spark, scratch):
+    lines = spark.createDataFrame(sales(("S1", "P1", 1), ("S2", "P1", 2), ("S3", "P1", 3), ("S4", "P1", None)),
+                                  BRONZE["crm_sales_details"])
+    products = Numbered(F.broadcast(spark.createDataFrame([(7, "P1")], "product_key long, product_number string")), None)
+    customers = Numbered(spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "customer_id long"), None)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = gold.fact_sales(lines, products, customers)
+        assert sorted(r["order_number"] for r in fact.collect()) == ["S1", "S1", "S2", "S3", "S4"]
+        assert "Exchange hashpartitioning" not in fact._jdf.queryExecution().toString()
+        ids = spark.createDataFrame([(1,), (3,)], "sls_cust_id long")
+        for few, moved in ((2, False), (1, True)):
+            rest = lines.join(counted(ids, "ids", few), "sls_cust_id", "left_anti")
+            assert sorted(r["sls_ord_num"] for r in rest.collect()) == ["S2", "S4"]
+            assert ("SortMergeJoin" in rest._jdf.queryExecution().toString()) == moved
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_clean_up_removes_only_own_unread_folders(spark, scratch):
     one = spark.createDataFrame([(1,)], "x int")
     write_version(one, scratch, "gold", "t", "b1")
