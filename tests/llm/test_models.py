@@ -114,3 +114,33 @@ def test_word_probabilities_sum_to_one_at_most():
     words = np.bincount(found.word_text, model.word_chances(found))
     first = np.searchsorted(found.text, np.arange(30))
     assert np.allclose(words, np.bincount(found.text, own) - start[first], rtol=1e-5)
+
+
+def test_common_words_are_encoded_once_with_the_same_ids(monkeypatch):
+    coder, encoded = load_coder(), []
+
+    class Recording:
+        vocabulary = coder.vocabulary
+
+        def encode(self, texts):
+            encoded.extend(texts.to_pylist())
+            return coder.encode(texts)
+
+    runs = [pa.array([prose(i, 40), *ODD]) for i in range(12)]
+    alone = [attention.subwords(run, coder) for run in runs]
+    for size in (1 << 18, 60):
+        monkeypatch.setattr(attention.Lexicon, "SIZE", size)
+        lexicon = attention.Lexicon(Recording())
+        for run, expected in zip(runs, alone):
+            found = attention.subwords(run, coder, lexicon)
+            assert np.array_equal(found.ids, expected.ids) and np.array_equal(found.word, expected.word)
+        assert size == 60 or len(encoded) == len(set(encoded))
+
+
+def test_pieces_inside_words_follow_the_piece_before():
+    """Every first piece has one continuation, so that the rest of a word is nearly certain."""
+    starts = np.array([True] * 10 + [False] * 10 + [True])
+    ids = np.column_stack([np.arange(600) % 10, 10 + np.arange(600) % 10]).reshape(-1)
+    model = attention.Attention(ids, np.zeros(len(ids), int), starts)
+    own, start = model.log_chances(ids, np.zeros(len(ids), int))
+    assert (10.0 ** own[1::2] > 0.9).all() and (10.0 ** start[2::2] > 0.9).all()
